@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting.
+
+A dimension is broadcast only after counting it: at or under the limit the
+broadcast hint is applied, above it the plain DataFrame is returned and Spark
+plans a shuffle join (adaptive execution may still convert it at run time).
+Callers pass cached or stored dimensions, so the count is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
+    rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df
