@@ -9,9 +9,12 @@ shared folder (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from precinct.plans.build import ModelChain, audited_replace
+from precinct.operators import audit, history, quality
+from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import landing, tables
 
@@ -61,3 +64,71 @@ def mart_area_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_versions(tables.landed_incidents(spark, data_dir))
 
+
+
+# -- data checks ---------------------------------------------------------------
+
+def _built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
+    """Rebuild all models into a fresh warehouse and read them back for checking."""
+    warehouse = Warehouse.fresh(spark)
+    rebuild_models(spark, landing.raw_rows(tables.landed_incidents(spark, data_dir)), warehouse)
+    return quality.BuiltModels(**{name: warehouse.read(layer, name)
+                                  for name, layer, _ in MODEL_LAYERS})
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_chain(spark, data_dir).stage)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(_built_models(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_relationships(_built_models(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(_chain(spark, data_dir).dim_crime_type)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(_built_models(spark, data_dir))
+
+
+# -- history and audit -----------------------------------------------------------
+
+# The snapshot time used when none is given: just after the newest incidents.
+DEFAULT_SNAPSHOT_AS_OF = dt.datetime(2025, 1, 6, 6, 0, 0)
+# The point in time used by the history lookup when none is given.
+DEFAULT_HISTORY_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
+
+
+def crime_type_snapshot(spark: SparkSession, data_dir: str,
+                        as_of: dt.datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
+    """Merge today's crime-type dimension into the stored history and store the result."""
+    current = _chain(spark, data_dir).dim_crime_type
+    stored = tables.crime_type_history(spark, data_dir)
+    merged = history.merge_snapshot(stored, current, as_of)
+    return Warehouse.fresh(spark).replace("CORE_HISTORY", "crime_type_history", merged)
+
+
+def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.replay_history(_chain(spark, data_dir).stage)
+
+
+def history_as_of(spark: SparkSession, data_dir: str,
+                  t: dt.datetime = DEFAULT_HISTORY_AS_OF) -> DataFrame:
+    return history.as_of(tables.crime_type_history(spark, data_dir), t)
+
+
+def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.changes(tables.crime_type_history(spark, data_dir))
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.run_audit(tables.model_run_events(spark, data_dir))
+
+
+def build_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.build_durations(audit.run_audit(tables.model_run_events(spark, data_dir)))
