@@ -13,10 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from precinct.operators import audit, history, quality
+from precinct.operators import audit, history, ordering, profiles, quality, staging
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans.warehouse import Warehouse
-from precinct.sources import landing, tables
+from precinct.sources import landing, ledger, tables
 
 
 def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
@@ -132,3 +132,78 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.build_durations(audit.run_audit(tables.model_run_events(spark, data_dir)))
+
+
+# -- landing files and the load ledger ---------------------------------------------
+
+# Run date of the monthly jobs when none is given.
+DEFAULT_RUN_DATE = dt.date(2024, 7, 18)
+# The month window and page of the paging job when none is given.
+DEFAULT_PAGE_WINDOW = (dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
+DEFAULT_PAGE_OFFSET = 100
+DEFAULT_PAGE_LIMIT = 50_000
+
+
+def pending_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    versions = landing.file_versions(tables.landed_incidents(spark, data_dir))
+    return ledger.pending_versions(versions, tables.load_ledger(spark, data_dir))
+
+
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    versions = landing.file_versions(tables.landed_incidents(spark, data_dir))
+    return ledger.reconcile(versions, tables.load_ledger(spark, data_dir))
+
+
+def ledger_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.duplicate_loads(tables.load_ledger(spark, data_dir))
+
+
+def previous_month_filter(spark: SparkSession, data_dir: str,
+                          run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    return landing.previous_month_rows(tables.landed_incidents(spark, data_dir), run_date)
+
+
+def ordered_page(spark: SparkSession, data_dir: str,
+                 window: tuple[dt.datetime, dt.datetime] = DEFAULT_PAGE_WINDOW,
+                 offset: int = DEFAULT_PAGE_OFFSET, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    return ordering.ordered_page(_chain(spark, data_dir).stage, window[0], window[1], offset, limit)
+
+
+def raw_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw values, stored in a quarantine apart from the clean rows."""
+    landed = tables.landed_incidents(spark, data_dir)
+    warehouse = Warehouse.fresh(spark)
+    warehouse.replace("RAW", "landed_clean", staging.clean_rows(landed))
+    return warehouse.replace("QUARANTINE", "raw_cast_violations", staging.cast_violations(landed))
+
+
+# -- raw-data profiles -------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.raw_rows(tables.landed_incidents(spark, data_dir))
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.header_drift(tables.landed_incidents(spark, data_dir))
+
+
+def null_profile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_profile_monthly(_raw(spark, data_dir))
+
+
+def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duplicate_ids(_raw(spark, data_dir))
+
+
+def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row per incident id, stored as the CORE current-state table."""
+    current = profiles.current_state(_raw(spark, data_dir))
+    return Warehouse.fresh(spark).replace("CORE", "incident_current_state", current)
+
+
+def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.category_case_variants(_raw(spark, data_dir))
+
+
+def iucr_fbi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.iucr_fbi_conflicts(_chain(spark, data_dir).stage)

@@ -44,3 +44,45 @@ def with_row_number(df: DataFrame, order_by: list[Column], name: str,
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
     return (keyed.withColumn(name, (F.col(_BASE) + local + F.lit(1)).cast("bigint"))
             .drop(_PART, _POS, _BASE))
+
+
+# Columns of a returned page.
+PAGE_COLUMNS = ["position", "id", "case_number", "incident_timestamp", "crime_category",
+                "police_district", "community_area", "ward", "updated_on"]
+
+
+def page_order(stage_columns: list[str]) -> list[Column]:
+    """Incident time, then id as text, then every other staging column; NULLs last."""
+    rest = [c for c in stage_columns if c not in ("incident_timestamp", "id")]
+    return [F.col(c).asc_nulls_last() for c in ["incident_timestamp", "id", *rest]]
+
+
+def ordered_page(stage: DataFrame, window_start, window_end, offset: int,
+                 limit: int = 50_000) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + limit`` of a window in incident-time order.
+
+    Positions come from the gap-free numbering of the whole window, so any
+    page is computed without gathering earlier pages on one machine, and
+    consecutive pages neither skip nor repeat a row.
+    """
+    lo = F.lit(window_start).cast("timestamp_ntz")
+    hi = F.lit(window_end).cast("timestamp_ntz")
+    rows = stage.where((F.col("incident_timestamp") >= lo) & (F.col("incident_timestamp") < hi))
+    numbered = with_row_number(rows, page_order(stage.columns), "position")
+    return (numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+            .select(*PAGE_COLUMNS))
+
+
+def ordered_page_sql(stage_sql: str, stage_columns: list[str], window_start, window_end,
+                     offset: int, limit: int) -> str:
+    """DuckDB oracle: one page of the window."""
+    rest = [c for c in stage_columns if c not in ("incident_timestamp", "id")]
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in ["incident_timestamp", "id", *rest])
+    return f"""
+SELECT {", ".join(PAGE_COLUMNS)} FROM (
+  SELECT row_number() OVER (ORDER BY {order}) AS position, *
+  FROM ({stage_sql})
+  WHERE incident_timestamp >= TIMESTAMP '{window_start:%Y-%m-%d %H:%M:%S}'
+    AND incident_timestamp < TIMESTAMP '{window_end:%Y-%m-%d %H:%M:%S}')
+WHERE position > {offset} AND position <= {offset + limit}
+"""

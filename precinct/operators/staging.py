@@ -105,3 +105,10 @@ SELECT id, case_number,
 FROM landed_incidents
 WHERE regexp_full_match(file_path, '.*chicago_crime_.*\.csv')
 """
+
+# DuckDB oracle: every rejected non-NULL raw value, picked files or not.
+CAST_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_path, id, '{c}' AS column_name, {c} AS value FROM landed_incidents "
+    f"WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{casts.accepted_form(c).replace('(?i)', '')}'"
+    + (", 'i'" if c in casts.BOOLEAN_COLUMNS else "") + ")"
+    for c in casts.CHECKED_COLUMNS)

@@ -9,9 +9,14 @@ not.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from precinct.functions.calendar import previous_month_window
+from precinct.functions.casts import ISO_DATE_TIME
+
 # The name pattern of picked landing files, matched against the whole path.
 FILE_PATTERN = r".*chicago_crime_.*\.csv"
 
@@ -49,3 +54,30 @@ FROM landed_incidents
 WHERE regexp_full_match(file_path, '.*chicago_crime_.*\.csv')
 GROUP BY file_path, file_modified_at
 """
+
+
+def previous_month_rows(landed: DataFrame, run_date: dt.date) -> DataFrame:
+    """Landed rows whose incident time lies in the calendar month before ``run_date``.
+
+    The incident time is ``date`` read as an ISO local date-time; rows with a
+    NULL or differently written date are dropped. A text range on the raw
+    column comes first: ISO text sorts like time, so Parquet row groups
+    outside the month are skipped before any parsing.
+    """
+    start, end = previous_month_window(run_date)
+    text = F.col("date")
+    ts = F.when(text.rlike(ISO_DATE_TIME), text.cast("timestamp_ntz"))
+    return (landed
+            .where((text >= F.lit(f"{start:%Y-%m}")) & (text < F.lit(f"{end:%Y-%m}")))
+            .where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))))
+
+
+def previous_month_rows_sql(run_date: dt.date) -> str:
+    """DuckDB oracle: landed rows of the month before ``run_date``."""
+    start, end = previous_month_window(run_date)
+    return f"""
+SELECT * FROM landed_incidents
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?')
+  AND TRY_CAST(date AS TIMESTAMP) >= TIMESTAMP '{start:%Y-%m-%d %H:%M:%S}'
+  AND TRY_CAST(date AS TIMESTAMP) < TIMESTAMP '{end:%Y-%m-%d %H:%M:%S}'
+"""
