@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from precinct.operators import audit, history, ordering, profiles, quality, staging
+from precinct.operators import audit, history, ordering, profiles, quality, reports, staging
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import landing, ledger, tables
@@ -207,3 +207,104 @@ def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iucr_fbi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.iucr_fbi_conflicts(_chain(spark, data_dir).stage)
+
+
+# -- reports -----------------------------------------------------------------------
+
+# Parameters of the parameterised reports when none are given.
+DEFAULT_TREND_BY = "police_district"
+DEFAULT_RANKING_K = 10
+DEFAULT_TOP_AREAS_K = 5
+DEFAULT_MAP_YEAR = 2023
+DEFAULT_MAP_CATEGORY = "THEFT"
+
+
+def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _built_models(spark, data_dir)
+    return reports.stage_reconciliation(_raw(spark, data_dir), models.stg_incidents,
+                                        models.fct_events, models.mart_daily_by_area,
+                                        models.mart_area_yearly)
+
+
+def calendar_gaps_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return reports.calendar_gaps_by_district(chain.fact, chain.dim_date, chain.dim_location)
+
+
+def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.area_year_over_year(_chain(spark, data_dir).mart_yearly)
+
+
+def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.month_over_month_district(_chain(spark, data_dir).mart_daily)
+
+
+def category_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_yoy_change(_chain(spark, data_dir).mart_daily)
+
+
+def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.domestic_share_by_place(_chain(spark, data_dir).fact)
+
+
+def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.beat_ranking(_chain(spark, data_dir).stage)
+
+
+def daily_trend(spark: SparkSession, data_dir: str, by: str = DEFAULT_TREND_BY) -> DataFrame:
+    return reports.daily_trend(_chain(spark, data_dir).mart_daily, by)
+
+
+def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKING_K) -> DataFrame:
+    return reports.district_ranking(_chain(spark, data_dir).mart_yearly, k)
+
+
+def incident_map_points(spark: SparkSession, data_dir: str, year: int = DEFAULT_MAP_YEAR,
+                        category: str = DEFAULT_MAP_CATEGORY) -> DataFrame:
+    return reports.incident_map_points(_chain(spark, data_dir).fact, year, category)
+
+
+def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return reports.arrest_rate_by_category_year(chain.fact, chain.dim_date)
+
+
+def violent_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.violent_share_monthly(_chain(spark, data_dir).mart_daily)
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekday_hour_profile(_chain(spark, data_dir).stage)
+
+
+def rolling_28_day_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
+
+
+def top_areas_per_year(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_AREAS_K) -> DataFrame:
+    return reports.top_areas_per_year(_chain(spark, data_dir).mart_yearly, k)
+
+
+def severity_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.severity_mix_by_district(_chain(spark, data_dir).mart_daily)
+
+
+def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.incident_grid_density(_chain(spark, data_dir).stage)
+
+
+def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reporting_lag_profile(_chain(spark, data_dir).stage)
+
+
+def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_cases(_chain(spark, data_dir).stage)
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_lag_quantiles(_chain(spark, data_dir).stage)
+
+
+def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.heavy_hitter_blocks(_raw(spark, data_dir))

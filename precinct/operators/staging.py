@@ -83,6 +83,8 @@ def _sql(pattern: str) -> str:
 
 # DuckDB oracle over the source tables: the staging rows of picked files.
 STAGED_INCIDENTS_SQL = r"""
+WITH raw AS MATERIALIZED (
+  SELECT * FROM landed_incidents WHERE regexp_full_match(file_path, '.*chicago_crime_.*\.csv'))
 SELECT id, case_number,
        CAST(date AS TIMESTAMP) AS incident_timestamp,
        CAST(CAST(date AS TIMESTAMP) AS DATE) AS incident_date,
@@ -102,8 +104,7 @@ SELECT id, case_number,
        iucr, fbi_code,
        CAST(CAST(x_coordinate AS DECIMAL(38,0)) AS BIGINT) AS x_coordinate,
        CAST(CAST(y_coordinate AS DECIMAL(38,0)) AS BIGINT) AS y_coordinate
-FROM landed_incidents
-WHERE regexp_full_match(file_path, '.*chicago_crime_.*\.csv')
+FROM raw
 """
 
 # DuckDB oracle: every rejected non-NULL raw value, picked files or not.
