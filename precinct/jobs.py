@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from precinct.operators import audit, history, ordering, profiles, quality, reports, staging
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans.warehouse import Warehouse
-from precinct.sources import landing, ledger, tables
+from precinct.sources import api, landing, ledger, tables
 
 
 def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
@@ -308,3 +308,31 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.heavy_hitter_blocks(_raw(spark, data_dir))
+
+
+# -- API pages ------------------------------------------------------------------------
+
+def json_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of accepted pages; rejected pages are stored with their reason."""
+    pages = tables.api_pages(spark, data_dir)
+    Warehouse.fresh(spark).replace("RAW", "rejected_pages", api.rejected_pages(pages))
+    return api.page_records(pages).select(
+        "fetch_id", "run_id", "window_start", "page_offset", "record_index", "record")
+
+
+def union_key_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.flatten_records(api.page_records(tables.api_pages(spark, data_dir)))
+
+
+def latest_complete_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.latest_complete_runs(tables.api_pages(spark, data_dir))
+
+
+def extract_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.run_summary(tables.api_pages(spark, data_dir)).select(
+        "run_id", "window_start", "pages", "records", "started_at", "ended_at", "complete",
+        "failure")
+
+
+def extract_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.late_records(tables.api_pages(spark, data_dir))
