@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from precinct.operators import audit, history, ordering, profiles, quality, reports, staging
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
+from precinct.plans import extract, load, refresh
 from precinct.plans.warehouse import Warehouse
+from precinct.session import fresh_dir
 from precinct.sources import api, landing, ledger, tables
 
 
@@ -336,3 +338,47 @@ def extract_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.late_records(tables.api_pages(spark, data_dir))
+
+
+# -- extract, load, build and refresh -----------------------------------------------------
+
+# Run date of the extract and refresh jobs when none is given.
+DEFAULT_EXTRACT_RUN_DATE = dt.date(2020, 2, 10)
+
+
+def monthly_extract(spark: SparkSession, data_dir: str,
+                    run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE,
+                    landing_dir: str | None = None) -> DataFrame:
+    """Write last month's landing file from the API pages; return its rows as read back."""
+    landing_dir = landing_dir or fresh_dir(spark, "landing")
+    return extract.extract_month(spark, tables.api_pages(spark, data_dir), run_date, landing_dir)
+
+
+def backfill_extract(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Write every month with a complete run; windows without one are stored aside."""
+    landing_dir = landing_dir or fresh_dir(spark, "landing")
+    written, missing = extract.backfill(spark, tables.api_pages(spark, data_dir), landing_dir)
+    Warehouse.fresh(spark).replace("RAW", "windows_without_complete_run", missing)
+    return written
+
+
+def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending landed file versions, starting from the given ledger."""
+    warehouse = Warehouse.fresh(spark)
+    load.seed_ledger(warehouse, tables.load_ledger(spark, data_dir))
+    return load.load_pending(tables.landed_incidents(spark, data_dir), warehouse)
+
+
+def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all seven models into a fresh warehouse; one row per written model."""
+    return rebuild_models(spark, _raw(spark, data_dir), Warehouse.fresh(spark))
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str,
+                    run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE) -> DataFrame:
+    """Extract, land, load, rebuild, check and snapshot in one run; one row per step."""
+    return refresh.monthly_refresh(
+        spark, pages=tables.api_pages(spark, data_dir),
+        landed=tables.landed_incidents(spark, data_dir),
+        history=tables.crime_type_history(spark, data_dir), run_date=run_date,
+        warehouse=Warehouse.fresh(spark), landing_dir=fresh_dir(spark, "landing"))

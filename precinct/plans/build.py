@@ -155,3 +155,11 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
     rows = [(name, layer, warehouse.read(layer, name).count())
             for name, layer, _ in MODEL_LAYERS if warehouse.exists(layer, name)]
     return spark.createDataFrame(rows, "model_name string, layer string, row_count bigint")
+
+
+def rebuild_counts_sql(model_sql: dict[str, str]) -> str:
+    """DuckDB oracle: written row counts per model, from each model's own SQL."""
+    layers = {name: layer for name, layer, _ in MODEL_LAYERS}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS model_name, '{layers[name]}' AS layer, count(*) AS row_count "
+        f"FROM ({sql})" for name, sql in model_sql.items())
