@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from precinct.operators import audit, history, ordering, profiles, quality, reports, staging
+from precinct.operators import (audit, forecast, history, ordering, profiles, quality, reports,
+                                spatial, staging)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans import extract, load, refresh
 from precinct.plans.warehouse import Warehouse
@@ -382,3 +384,20 @@ def monthly_refresh(spark: SparkSession, data_dir: str,
         landed=tables.landed_incidents(spark, data_dir),
         history=tables.crime_type_history(spark, data_dir), run_date=run_date,
         warehouse=Warehouse.fresh(spark), landing_dir=fresh_dir(spark, "landing"))
+
+
+# -- hotspots and forecast -------------------------------------------------------------------
+
+DEFAULT_HOTSPOTS_K = 8
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_HOTSPOTS_K) -> DataFrame:
+    return spatial.hotspots(_chain(spark, data_dir).stage, k)
+
+
+def daily_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Next ``horizon`` days per district, learned up to the last calendar day."""
+    chain = _chain(spark, data_dir)
+    series = reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
+    end = chain.dim_date.select(F.max("date")).scalar()
+    return forecast.forecast(series, end, horizon)
