@@ -5,6 +5,12 @@ once per crime type rather than once per incident. Every aggregate is
 algebraic (count, min, max, sum), so Spark combines it map-side: a crime type
 or area holding a third of all incidents still ships one partial row per
 input partition.
+
+The smallest description is a ``min`` over text, which Spark can only
+aggregate by sorting. Profiles therefore run in two phases: the pass over
+incidents groups by (type, description) with numeric buffers only, a hash
+aggregation; the text ``min`` then runs over that result, one row per
+distinct description.
 """
 
 from __future__ import annotations
@@ -19,11 +25,15 @@ from precinct.operators.staging import STAGED_INCIDENTS_SQL
 
 def crime_type_profile(stage: DataFrame) -> DataFrame:
     """Per exact (category, FBI code): smallest description, rows, first and last date."""
-    return (stage.groupBy("crime_category", "fbi_code")
+    per_description = (stage.groupBy("crime_category", "fbi_code", "crime_description")
+                       .agg(F.count(F.lit(1)).alias("n"),
+                            F.min("incident_date").alias("first"),
+                            F.max("incident_date").alias("last")))
+    return (per_description.groupBy("crime_category", "fbi_code")
             .agg(F.min("crime_description").alias("crime_description"),
-                 F.count(F.lit(1)).alias("total_incidents"),
-                 F.min("incident_date").alias("first_seen_date"),
-                 F.max("incident_date").alias("last_seen_date")))
+                 F.sum("n").alias("total_incidents"),
+                 F.min("first").alias("first_seen_date"),
+                 F.max("last").alias("last_seen_date")))
 
 
 def dim_crime_type(stage: DataFrame) -> DataFrame:
@@ -44,13 +54,19 @@ def dim_location(stage: DataFrame) -> DataFrame:
     """One row per complete police area with its key, centroid and counts."""
     area = schemas.AREA_COLUMNS
     complete = stage.dropna(subset=area)
-    profile = (complete.groupBy(*area)
+    per_place = (complete.groupBy(*area, "location_description")
+                 .agg(F.sum("latitude").alias("lat_sum"), F.count("latitude").alias("lat_n"),
+                      F.sum("longitude").alias("lon_sum"), F.count("longitude").alias("lon_n"),
+                      F.count(F.lit(1)).alias("n"),
+                      F.min("incident_date").alias("first"),
+                      F.max("incident_date").alias("last")))
+    profile = (per_place.groupBy(*area)
                .agg(F.min("location_description").alias("location_description"),
-                    F.avg("latitude").alias("avg_latitude"),
-                    F.avg("longitude").alias("avg_longitude"),
-                    F.count(F.lit(1)).alias("total_incidents"),
-                    F.min("incident_date").alias("first_seen_date"),
-                    F.max("incident_date").alias("last_seen_date")))
+                    (F.sum("lat_sum") / F.sum("lat_n")).alias("avg_latitude"),
+                    (F.sum("lon_sum") / F.sum("lon_n")).alias("avg_longitude"),
+                    F.sum("n").alias("total_incidents"),
+                    F.min("first").alias("first_seen_date"),
+                    F.max("last").alias("last_seen_date")))
     return profile.select(
         keys.location_key(*(F.col(c) for c in area)).alias("location_key"),
         *schemas.DIM_LOCATION_COLUMNS[1:])
