@@ -18,6 +18,7 @@ from precinct.operators import (audit, forecast, history, ordering, profiles, qu
                                 spatial, staging)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans import extract, load, refresh
+from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 from precinct.session import fresh_dir
 from precinct.sources import api, landing, ledger, tables
@@ -31,8 +32,8 @@ def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
 
 def stg_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed staging rows, one per RAW row, stored as the STAGE table."""
-    chain = _chain(spark, data_dir)
-    return Warehouse.fresh(spark).replace("STAGE", "stg_incidents", chain.stage)
+    stage = spread(staging.stage_incidents(_raw(spark, data_dir)))
+    return Warehouse.fresh(spark).replace("STAGE", "stg_incidents", stage)
 
 
 def dim_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.operators.joins import broadcast_if_small
-from precinct.session import shared_dir
+from precinct.plans.lineage import materialize, spread
 
 EARTH_KM_PER_DEGREE = 111.195
 
@@ -57,14 +57,22 @@ def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Colum
     return F.sqrt(dx * dx + dy * dy)
 
 
-def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each point with the id of its nearest center of the same year."""
+def assign(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
+    """Each point with the id of its nearest center of the same year.
+
+    The k distance terms are spelled out as plain expressions, so the whole
+    nearest-center search stays inside whole-stage code generation.
+    """
     per_year = centers.groupBy("year").agg(F.collect_list(F.struct(
         "cluster_id", "center_lat", "center_lon")).alias("centers"))
     joined = points.join(broadcast_if_small(per_year), "year")
-    nearest = F.array_min(F.transform("centers", lambda c: F.struct(
-        _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("d"),
-        c["cluster_id"].alias("cluster_id"))))
+    candidates = []
+    for i in range(k):
+        c = F.col("centers")[i]
+        candidates.append(F.when(F.size("centers") > i, F.struct(
+            _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("d"),
+            c["cluster_id"].alias("cluster_id"))))
+    nearest = F.array_min(F.array(*candidates))
     return joined.withColumn("nearest", nearest).select(
         "year", "lat", "lon", "was_arrested", F.col("nearest.cluster_id").alias("cluster_id"),
         F.col("nearest.d").alias("distance_deg"))
@@ -76,7 +84,7 @@ def kmeans_centers(points: DataFrame, k: int = 8, rounds: int = 10,
     spark = points.sparkSession
     centers = spark.createDataFrame(initial_centers(points, k).collect(), CENTER_SCHEMA)
     for _ in range(rounds):
-        moved = (assign(points, centers).groupBy("year", "cluster_id")
+        moved = (assign(points, centers, k).groupBy("year", "cluster_id")
                  .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon")))
         updated = (centers.alias("o").join(moved.alias("m"), ["year", "cluster_id"], "left")
                    .select("year", "cluster_id",
@@ -99,10 +107,9 @@ def hotspots(stage: DataFrame, k: int = 8, rounds: int = 10) -> DataFrame:
     The points are checkpointed to the shared folder once, so every
     refinement round scans four narrow columns instead of re-deriving them.
     """
-    shared_dir(stage.sparkSession)  # the checkpoint goes to the shared folder
-    points = cluster_points(stage).checkpoint(eager=True)
+    points = materialize(spread(cluster_points(stage)))
     centers = kmeans_centers(points, k, rounds)
-    assigned = assign(points, centers)
+    assigned = assign(points, centers, k)
     stats = assigned.groupBy("year", "cluster_id").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("was_arrested"), F.lit(1))).alias("arrests"),

@@ -15,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from precinct import schemas
 from precinct.operators import dimensions, facts, marts, staging
+from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 
 MODEL_LAYERS = [
@@ -43,7 +45,12 @@ class ModelChain:
 
     @cached_property
     def stage(self) -> DataFrame:
-        return staging.stage_incidents(self.raw)
+        """Staging rows, kept once computed; every later model reads them.
+
+        Their lineage is one scan and projection, so a lost block is cheap to
+        recompute; the stored build (``rebuild_models``) writes them instead.
+        """
+        return staging.stage_incidents(self.raw).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def dim_crime_type(self) -> DataFrame:
@@ -95,7 +102,7 @@ def audited_replace(warehouse: Warehouse, layer: str, name: str, build) -> DataF
 
 def _builders(stored: dict[str, DataFrame]):
     return {
-        "stg_incidents": lambda raw: staging.stage_incidents(raw),
+        "stg_incidents": lambda raw: spread(staging.stage_incidents(raw)),
         "dim_crime_type": lambda raw: dimensions.dim_crime_type(stored["stg_incidents"]),
         "dim_location": lambda raw: dimensions.dim_location(stored["stg_incidents"]),
         "dim_date": lambda raw: dimensions.dim_date(stored["stg_incidents"]),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct import schemas
+from precinct.plans.lineage import spread
 
 _TIMESTAMP_COLUMNS = {
     "landed_incidents": ["file_modified_at"],
@@ -22,8 +23,13 @@ _TIMESTAMP_COLUMNS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``name`` from ``data_dir`` with zone-less timestamps."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``name`` from ``data_dir`` with zone-less timestamps.
+
+    A table stored in fewer splits than the cluster runs at once (one file
+    with one row group, say) is spread evenly, so per-row parsing does not
+    run in a single task; larger tables are returned as scanned.
+    """
+    df = spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
     ntz = set(_TIMESTAMP_COLUMNS.get(name, []))
     if not ntz:
         return df
