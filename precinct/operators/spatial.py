@@ -1,11 +1,10 @@
 """Spatial hotspots: k-means clusters of incident coordinates per year.
 
 Lloyd's refinement runs as Spark jobs over the points: each round attaches
-the year's current centers (k small structs per year, broadcast by year)
-to every point, picks the nearest center with array functions inside the
-codegen stage, and averages the points of each cluster with a partial
-aggregation. Only the centers (k rows per year) return to the driver
-between rounds, which also cuts the lineage of the next round.
+the year's current centers (k small structs per year, a literal in the
+plan) to every point, picks the nearest center inside the codegen stage,
+and averages the points of each cluster with a partial aggregation. Only
+the centers (k rows per year) return to the driver between rounds.
 
 Centers start at the k densest 0.01-degree cells of each year, so runs are
 deterministic. Far outliers (such as zero coordinates) are left out per year
@@ -14,7 +13,7 @@ by an approximate 0.1 % to 99.9 % box on latitude and longitude.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from precinct.operators.joins import broadcast_if_small
@@ -57,46 +56,61 @@ def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Colum
     return F.sqrt(dx * dx + dy * dy)
 
 
-def assign(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
+def _centers_by_year(rows) -> Column:
+    """A literal map from year to its centers; k small structs per year."""
+    by_year: dict[int, list] = {}
+    for r in rows:
+        by_year.setdefault(r.year, []).append(r)
+    entries = []
+    for year, cs in sorted(by_year.items()):
+        entries.append(F.lit(year))
+        entries.append(F.array(*[F.struct(F.lit(c.cluster_id).alias("cluster_id"),
+                                          F.lit(float(c.center_lat)).alias("center_lat"),
+                                          F.lit(float(c.center_lon)).alias("center_lon"))
+                                 for c in sorted(cs, key=lambda c: c.cluster_id)]))
+    return F.create_map(*entries)
+
+
+def assign(points: DataFrame, centers: list, k: int) -> DataFrame:
     """Each point with the id of its nearest center of the same year.
 
-    The k distance terms are spelled out as plain expressions, so the whole
-    nearest-center search stays inside whole-stage code generation.
+    ``centers`` are center rows held by the driver (k per year); they enter
+    the plan as a literal, and the k distance terms are spelled out as plain
+    expressions, so the nearest-center search needs no join and stays inside
+    whole-stage code generation.
     """
-    per_year = centers.groupBy("year").agg(F.collect_list(F.struct(
-        "cluster_id", "center_lat", "center_lon")).alias("centers"))
-    joined = points.join(broadcast_if_small(per_year), "year")
+    mine = F.element_at(_centers_by_year(centers), F.col("year"))
     candidates = []
     for i in range(k):
-        c = F.col("centers")[i]
-        candidates.append(F.when(F.size("centers") > i, F.struct(
+        c = mine[i]
+        candidates.append(F.when(F.size(mine) > i, F.struct(
             _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("d"),
             c["cluster_id"].alias("cluster_id"))))
     nearest = F.array_min(F.array(*candidates))
-    return joined.withColumn("nearest", nearest).select(
+    return points.withColumn("nearest", nearest).select(
         "year", "lat", "lon", "was_arrested", F.col("nearest.cluster_id").alias("cluster_id"),
         F.col("nearest.d").alias("distance_deg"))
 
 
 def kmeans_centers(points: DataFrame, k: int = 8, rounds: int = 10,
-                   tolerance_deg: float = 1e-7) -> DataFrame:
-    """Refine the initial centers with up to ``rounds`` Lloyd iterations."""
-    spark = points.sparkSession
-    centers = spark.createDataFrame(initial_centers(points, k).collect(), CENTER_SCHEMA)
+                   tolerance_deg: float = 1e-7) -> list:
+    """Refine the initial centers with up to ``rounds`` Lloyd iterations; returns center rows."""
+    centers = initial_centers(points, k).collect()
     for _ in range(rounds):
-        moved = (assign(points, centers, k).groupBy("year", "cluster_id")
-                 .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon")))
-        updated = (centers.alias("o").join(moved.alias("m"), ["year", "cluster_id"], "left")
-                   .select("year", "cluster_id",
-                           F.coalesce("m.center_lat", "o.center_lat").alias("center_lat"),
-                           F.coalesce("m.center_lon", "o.center_lon").alias("center_lon"),
-                           F.greatest(F.abs(F.coalesce("m.center_lat", "o.center_lat")
-                                            - F.col("o.center_lat")),
-                                      F.abs(F.coalesce("m.center_lon", "o.center_lon")
-                                            - F.col("o.center_lon"))).alias("shift"))
-                   .collect())
-        centers = spark.createDataFrame([r[:4] for r in updated], CENTER_SCHEMA)
-        if max((r.shift for r in updated), default=0.0) <= tolerance_deg:
+        moved = {(r.year, r.cluster_id): r for r in
+                 assign(points, centers, k).groupBy("year", "cluster_id")
+                 .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"))
+                 .collect()}
+        updated, shift = [], 0.0
+        for c in centers:
+            m = moved.get((c.year, c.cluster_id))
+            lat = m.center_lat if m else c.center_lat
+            lon = m.center_lon if m else c.center_lon
+            shift = max(shift, abs(lat - c.center_lat), abs(lon - c.center_lon))
+            updated.append(Row(year=c.year, cluster_id=c.cluster_id, center_lat=lat,
+                               center_lon=lon))
+        centers = updated
+        if shift <= tolerance_deg:
             break
     return centers
 
@@ -110,11 +124,12 @@ def hotspots(stage: DataFrame, k: int = 8, rounds: int = 10) -> DataFrame:
     points = materialize(spread(cluster_points(stage)))
     centers = kmeans_centers(points, k, rounds)
     assigned = assign(points, centers, k)
+    center_table = points.sparkSession.createDataFrame(centers, CENTER_SCHEMA)
     stats = assigned.groupBy("year", "cluster_id").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count(F.when(F.col("was_arrested"), F.lit(1))).alias("arrests"),
         (F.avg("distance_deg") * F.lit(EARTH_KM_PER_DEGREE)).alias("mean_distance_km"))
-    return (centers.join(stats, ["year", "cluster_id"], "left")
+    return (center_table.join(stats, ["year", "cluster_id"], "left")
             .select("year", "cluster_id", "center_lat", "center_lon",
                     F.coalesce("incidents", F.lit(0)).alias("incidents"),
                     F.coalesce("arrests", F.lit(0)).alias("arrests"), "mean_distance_km"))

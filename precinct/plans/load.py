@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from precinct import schemas
+from precinct.operators.joins import broadcast_if_small
 from precinct.plans.extract import CSV_READ_OPTIONS
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import landing, ledger
@@ -72,8 +73,8 @@ def load_pending(landed: DataFrame, warehouse: Warehouse,
     if pending.isEmpty():
         return spark.createDataFrame([], picked.select(
             "file_path", *schemas.RAW_DATA_COLUMNS).schema)
-    rows = picked.join(F.broadcast(pending.select(*landing.VERSION_KEY)), landing.VERSION_KEY,
-                       "left_semi")
+    versions_to_load = broadcast_if_small(pending.select(*landing.VERSION_KEY))
+    rows = picked.join(versions_to_load, landing.VERSION_KEY, "left_semi")
     (rows.select("file_path", "file_modified_at", *schemas.RAW_DATA_COLUMNS,
                  F.col("file_path").alias(PARTITION_COLUMN))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -86,8 +87,7 @@ def load_pending(landed: DataFrame, warehouse: Warehouse,
                              F.lit(None).cast("string").alias("first_error"))
     warehouse.append(LEDGER_LOG, entries)
     added = (spark.read.parquet(raw_table_path(warehouse))
-             .join(F.broadcast(pending.select(*landing.VERSION_KEY)), landing.VERSION_KEY,
-                   "left_semi")
+             .join(versions_to_load, landing.VERSION_KEY, "left_semi")
              .select("file_path", *schemas.RAW_DATA_COLUMNS))
     return added
 

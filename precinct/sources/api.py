@@ -136,9 +136,12 @@ def run_summary(pages: DataFrame) -> DataFrame:
                        "ended_at", complete.alias("complete"), failure.alias("failure"))
 
 
-def latest_complete_runs(pages: DataFrame) -> DataFrame:
-    """Per window with a complete run: the complete run with the latest last fetch."""
-    runs = run_summary(pages)
+def latest_complete_runs(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Per window with a complete run: the complete run with the latest last fetch.
+
+    ``runs`` may pass an already computed ``run_summary`` of the same pages.
+    """
+    runs = runs if runs is not None else run_summary(pages)
     by_window = runs.groupBy("window_start").agg(
         F.max_by(F.struct("run_id", "window_end", "pages", "records", "started_at", "ended_at"),
                  F.when(F.col("complete"), F.struct("ended_at", "run_id"))).alias("r"),
@@ -153,10 +156,15 @@ def latest_complete_runs(pages: DataFrame) -> DataFrame:
 
 
 def late_records(pages: DataFrame) -> DataFrame:
-    """Ids of a window's latest complete run that its earlier runs never returned."""
-    latest = latest_complete_runs(pages).select(
+    """Ids of a window's latest complete run that its earlier runs never returned.
+
+    The run summary (one row per run) is computed once and kept; both the
+    choice of the latest complete run and the list of earlier runs read it.
+    """
+    summary = run_summary(pages).persist()
+    latest = latest_complete_runs(pages, summary).select(
         "window_start", F.col("run_id").alias("__latest"), F.col("last_fetched_at").alias("__at"))
-    runs = run_summary(pages).select("run_id", "window_start", F.col("ended_at").alias("__ended"))
+    runs = summary.select("run_id", "window_start", F.col("ended_at").alias("__ended"))
     earlier = (runs.join(latest, "window_start")
                .where(F.col("__ended") < F.col("__at"))
                .select("run_id", "window_start"))

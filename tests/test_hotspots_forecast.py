@@ -33,7 +33,7 @@ def test_kmeans_matches_numpy(spark, small_dir):
     stage = jobs._chain(spark, small_dir).stage
     points = spatial.cluster_points(stage).cache()
     init = spatial.initial_centers(points, 4).toPandas()
-    got = spatial.kmeans_centers(points, k=4, rounds=6).toPandas()
+    got = pd.DataFrame([r.asDict() for r in spatial.kmeans_centers(points, k=4, rounds=6)])
     pts = points.toPandas()
     for year, group in pts.groupby("year"):
         start = init[init.year == year].sort_values("cluster_id")
