@@ -1,8 +1,8 @@
 """Spatial hotspots: k-means clusters of incident coordinates per year.
 
 Lloyd's refinement runs as Spark jobs over the points: each round attaches
-the year's current centers (k small structs per year, a literal in the
-plan) to every point, picks the nearest center inside the codegen stage,
+the year's current centers (k per year, broadcast by year) to every point,
+picks the nearest center with plain expressions inside the codegen stage,
 and averages the points of each cluster with a partial aggregation. Only
 the centers (k rows per year) return to the driver between rounds.
 
@@ -56,40 +56,32 @@ def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Colum
     return F.sqrt(dx * dx + dy * dy)
 
 
-def _centers_by_year(rows) -> Column:
-    """A literal map from year to its centers; k small structs per year."""
-    by_year: dict[int, list] = {}
-    for r in rows:
-        by_year.setdefault(r.year, []).append(r)
-    entries = []
-    for year, cs in sorted(by_year.items()):
-        entries.append(F.lit(year))
-        entries.append(F.array(*[F.struct(F.lit(c.cluster_id).alias("cluster_id"),
-                                          F.lit(float(c.center_lat)).alias("center_lat"),
-                                          F.lit(float(c.center_lon)).alias("center_lon"))
-                                 for c in sorted(cs, key=lambda c: c.cluster_id)]))
-    return F.create_map(*entries)
-
-
 def assign(points: DataFrame, centers: list, k: int) -> DataFrame:
     """Each point with the id of its nearest center of the same year.
 
-    ``centers`` are center rows held by the driver (k per year); they enter
-    the plan as a literal, and the k distance terms are spelled out as plain
-    expressions, so the nearest-center search needs no join and stays inside
-    whole-stage code generation.
+    ``centers`` are center rows held by the driver (k per year). They join
+    the points as one row of arrays per year (a broadcast bounded by the
+    number of years), and the k distances are plain double expressions, so
+    the nearest-center search stays inside whole-stage code generation.
     """
-    mine = F.element_at(_centers_by_year(centers), F.col("year"))
-    candidates = []
+    spark = points.sparkSession
+    per_year = (spark.createDataFrame(centers, CENTER_SCHEMA).groupBy("year")
+                .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center_lat",
+                                                          "center_lon"))).alias("c"))
+                .select("year", F.col("c.cluster_id").alias("__cid"),
+                        F.col("c.center_lat").alias("__clat"), F.col("c.center_lon").alias("__clon")))
+    rows = points.join(broadcast_if_small(per_year), "year")
+    dist = [F.when(F.size("__cid") > i, _distance_deg(F.col("lat"), F.col("lon"),
+                                                      F.col("__clat")[i], F.col("__clon")[i]))
+            for i in range(k)]
+    rows = rows.select("*", *[d.alias(f"__d{i}") for i, d in enumerate(dist)])
+    nearest = F.least(*[F.col(f"__d{i}") for i in range(k)])
+    pick = None
     for i in range(k):
-        c = mine[i]
-        candidates.append(F.when(F.size(mine) > i, F.struct(
-            _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("d"),
-            c["cluster_id"].alias("cluster_id"))))
-    nearest = F.array_min(F.array(*candidates))
-    return points.withColumn("nearest", nearest).select(
-        "year", "lat", "lon", "was_arrested", F.col("nearest.cluster_id").alias("cluster_id"),
-        F.col("nearest.d").alias("distance_deg"))
+        hit = F.col(f"__d{i}") == F.col("distance_deg")
+        pick = F.when(hit, F.col("__cid")[i]) if pick is None else pick.when(hit, F.col("__cid")[i])
+    return (rows.withColumn("distance_deg", nearest).withColumn("cluster_id", pick)
+            .select("year", "lat", "lon", "was_arrested", "cluster_id", "distance_deg"))
 
 
 def kmeans_centers(points: DataFrame, k: int = 8, rounds: int = 10,
