@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms, as full-string regular expressions (ASCII digits only).
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BOOLEAN_TEXT = r"^(?i)(true|false)$"
+# ``\z`` ends the text exactly, so a trailing line break is rejected too.
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+BOOLEAN_TEXT = r"(?i)^(true|false)\z"
 
 # Each checked raw column and the form its text must take.
 TIMESTAMP_COLUMNS = ["date", "updated_on"]
