@@ -47,6 +47,17 @@ def previous_month_window(run_date: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time.
+
+    Built from ISO text, so neither the Python process's zone nor the
+    session zone can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def guarded_rate(part: Column, total: Column) -> Column:
     """``part / total`` as a double, 0.0 unless the total is positive."""
     return F.when(total > 0, part.cast("double") / total.cast("double")).otherwise(F.lit(0.0))

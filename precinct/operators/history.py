@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.functions import classify, keys
+from precinct.functions.calendar import ntz_literal
 from precinct.operators.joins import broadcast_if_small
 
 TRACKED = schemas.TRACKED_TYPE_COLUMNS
@@ -53,7 +54,7 @@ def current_rows(dim_crime_type: DataFrame) -> DataFrame:
 
 def merge_snapshot(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The whole new history after applying ``current`` at ``as_of``."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     history = history.select(*schemas.HISTORY_COLUMNS)
     cur = broadcast_if_small(current_rows(current))
     closed = history.where(F.col("valid_to").isNotNull())
@@ -80,7 +81,7 @@ def merge_snapshot(history: DataFrame, current: DataFrame, as_of: dt.datetime) -
 
 def as_of(history: DataFrame, t: dt.datetime) -> DataFrame:
     """The versions valid at ``t``: valid_from <= t < valid_to (open versions never end)."""
-    at = F.lit(t).cast("timestamp_ntz")
+    at = ntz_literal(t)
     return (history.where((F.col("valid_from") <= at)
                           & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
             .select(*DIM_COLUMNS, "valid_from"))

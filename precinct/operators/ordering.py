@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from precinct.functions.calendar import ntz_literal
 from precinct.session import shared_dir
 
 _PART = "__part"
@@ -65,8 +66,8 @@ def ordered_page(stage: DataFrame, window_start, window_end, offset: int,
     page is computed without gathering earlier pages on one machine, and
     consecutive pages neither skip nor repeat a row.
     """
-    lo = F.lit(window_start).cast("timestamp_ntz")
-    hi = F.lit(window_end).cast("timestamp_ntz")
+    lo = ntz_literal(window_start)
+    hi = ntz_literal(window_end)
     rows = stage.where((F.col("incident_timestamp") >= lo) & (F.col("incident_timestamp") < hi))
     numbered = with_row_number(rows, page_order(stage.columns), "position")
     return (numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from precinct.functions.calendar import previous_month_window
+from precinct.functions.calendar import ntz_literal, previous_month_window
 from precinct.session import fresh_dir
 from precinct.sources import api
 
@@ -54,7 +54,7 @@ def read_landing_csv(spark: SparkSession, path: str, columns: list[str]) -> Data
 def month_records(pages: DataFrame, window_start: dt.datetime) -> DataFrame:
     """Records of the window's latest complete run; fails when the window has none."""
     latest = (api.latest_complete_runs(pages)
-              .where(F.col("window_start") == F.lit(window_start).cast("timestamp_ntz"))
+              .where(F.col("window_start") == ntz_literal(window_start))
               .select("run_id").collect())
     if not latest:
         raise RuntimeError(f"no complete extract run for the window starting {window_start:%Y-%m-%d}")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from precinct import schemas
+from precinct.functions.calendar import ntz_literal
 from precinct.operators.joins import broadcast_if_small
 from precinct.plans.extract import CSV_READ_OPTIONS
 from precinct.plans.warehouse import Warehouse
@@ -81,7 +82,7 @@ def load_pending(landed: DataFrame, warehouse: Warehouse,
      .partitionBy(PARTITION_COLUMN).parquet(raw_table_path(warehouse)))
     at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     entries = pending.select("file_path", "file_modified_at",
-                             F.lit(at).cast("timestamp_ntz").alias("loaded_at"),
+                             ntz_literal(at).alias("loaded_at"),
                              F.col("row_count").cast("bigint").alias("row_count"),
                              F.lit("LOADED").alias("status"),
                              F.lit(None).cast("string").alias("first_error"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from precinct.functions.calendar import previous_month_window
+from precinct.functions.calendar import ntz_literal, previous_month_window
 from precinct.functions.casts import ISO_DATE_TIME
 
 # The name pattern of picked landing files, matched against the whole path.
@@ -69,7 +69,7 @@ def previous_month_rows(landed: DataFrame, run_date: dt.date) -> DataFrame:
     ts = F.when(text.rlike(ISO_DATE_TIME), text.cast("timestamp_ntz"))
     return (landed
             .where((text >= F.lit(f"{start:%Y-%m}")) & (text < F.lit(f"{end:%Y-%m}")))
-            .where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))))
+            .where((ts >= ntz_literal(start)) & (ts < ntz_literal(end))))
 
 
 def previous_month_rows_sql(run_date: dt.date) -> str:
