@@ -24,7 +24,8 @@ from precinct.session import fresh_dir
 from precinct.sources import api, landing, ledger, tables
 
 
-def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
+def model_chain(spark: SparkSession, data_dir: str) -> ModelChain:
+    """The seven models over the picked landed rows of ``data_dir``, composed lazily."""
     return ModelChain(landing.raw_rows(tables.landed_incidents(spark, data_dir)))
 
 
@@ -32,35 +33,35 @@ def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
 
 def stg_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed staging rows, one per RAW row, stored as the STAGE table."""
-    stage = spread(staging.stage_incidents(_raw(spark, data_dir)))
+    stage = spread(staging.stage_incidents(raw_incidents(spark, data_dir)))
     return Warehouse.fresh(spark).replace("STAGE", "stg_incidents", stage)
 
 
 def dim_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).dim_crime_type
+    return model_chain(spark, data_dir).dim_crime_type
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).dim_location
+    return model_chain(spark, data_dir).dim_location
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).dim_date
+    return model_chain(spark, data_dir).dim_date
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).fact
+    return model_chain(spark, data_dir).fact
 
 
 def mart_daily_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, built between audit events and stored as a MART table."""
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     return audited_replace(Warehouse.fresh(spark), "MART", "mart_daily_by_area",
                            lambda: chain.mart_daily)
 
 
 def mart_area_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     return Warehouse.fresh(spark).replace("MART", "mart_area_yearly", chain.mart_yearly)
 
 
@@ -73,7 +74,7 @@ def landing_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- data checks ---------------------------------------------------------------
 
-def _built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
+def built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
     """Rebuild all models into a fresh warehouse and read them back for checking."""
     warehouse = Warehouse.fresh(spark)
     rebuild_models(spark, landing.raw_rows(tables.landed_incidents(spark, data_dir)), warehouse)
@@ -82,23 +83,23 @@ def _built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(_chain(spark, data_dir).stage)
+    return quality.check_not_null(model_chain(spark, data_dir).stage)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(_built_models(spark, data_dir))
+    return quality.check_unique(built_models(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_relationships(_built_models(spark, data_dir))
+    return quality.check_relationships(built_models(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_accepted_values(_chain(spark, data_dir).dim_crime_type)
+    return quality.check_accepted_values(model_chain(spark, data_dir).dim_crime_type)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(_built_models(spark, data_dir))
+    return quality.quality_report(built_models(spark, data_dir))
 
 
 # -- history and audit -----------------------------------------------------------
@@ -112,14 +113,14 @@ DEFAULT_HISTORY_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
 def crime_type_snapshot(spark: SparkSession, data_dir: str,
                         as_of: dt.datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
     """Merge today's crime-type dimension into the stored history and store the result."""
-    current = _chain(spark, data_dir).dim_crime_type
+    current = model_chain(spark, data_dir).dim_crime_type
     stored = tables.crime_type_history(spark, data_dir)
     merged = history.merge_snapshot(stored, current, as_of)
     return Warehouse.fresh(spark).replace("CORE_HISTORY", "crime_type_history", merged)
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.replay_history(_chain(spark, data_dir).stage)
+    return history.replay_history(model_chain(spark, data_dir).stage)
 
 
 def history_as_of(spark: SparkSession, data_dir: str,
@@ -171,7 +172,7 @@ def previous_month_filter(spark: SparkSession, data_dir: str,
 def ordered_page(spark: SparkSession, data_dir: str,
                  window: tuple[dt.datetime, dt.datetime] = DEFAULT_PAGE_WINDOW,
                  offset: int = DEFAULT_PAGE_OFFSET, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
-    return ordering.ordered_page(_chain(spark, data_dir).stage, window[0], window[1], offset, limit)
+    return ordering.ordered_page(model_chain(spark, data_dir).stage, window[0], window[1], offset, limit)
 
 
 def raw_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,8 @@ def raw_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- raw-data profiles -------------------------------------------------------------
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RAW rows: landed rows of files picked by the landing name pattern."""
     return landing.raw_rows(tables.landed_incidents(spark, data_dir))
 
 
@@ -193,25 +195,25 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.null_profile_monthly(_raw(spark, data_dir))
+    return profiles.null_profile_monthly(raw_incidents(spark, data_dir))
 
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.duplicate_ids(_raw(spark, data_dir))
+    return profiles.duplicate_ids(raw_incidents(spark, data_dir))
 
 
 def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per incident id, stored as the CORE current-state table."""
-    current = profiles.current_state(_raw(spark, data_dir))
+    current = profiles.current_state(raw_incidents(spark, data_dir))
     return Warehouse.fresh(spark).replace("CORE", "incident_current_state", current)
 
 
 def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.category_case_variants(_raw(spark, data_dir))
+    return profiles.category_case_variants(raw_incidents(spark, data_dir))
 
 
 def iucr_fbi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.iucr_fbi_conflicts(_chain(spark, data_dir).stage)
+    return profiles.iucr_fbi_conflicts(model_chain(spark, data_dir).stage)
 
 
 # -- reports -----------------------------------------------------------------------
@@ -225,94 +227,94 @@ DEFAULT_MAP_CATEGORY = "THEFT"
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _built_models(spark, data_dir)
-    return reports.stage_reconciliation(_raw(spark, data_dir), models.stg_incidents,
+    models = built_models(spark, data_dir)
+    return reports.stage_reconciliation(raw_incidents(spark, data_dir), models.stg_incidents,
                                         models.fct_events, models.mart_daily_by_area,
                                         models.mart_area_yearly)
 
 
 def calendar_gaps_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     return reports.calendar_gaps_by_district(chain.fact, chain.dim_date, chain.dim_location)
 
 
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.area_year_over_year(_chain(spark, data_dir).mart_yearly)
+    return reports.area_year_over_year(model_chain(spark, data_dir).mart_yearly)
 
 
 def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.month_over_month_district(_chain(spark, data_dir).mart_daily)
+    return reports.month_over_month_district(model_chain(spark, data_dir).mart_daily)
 
 
 def category_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_yoy_change(_chain(spark, data_dir).mart_daily)
+    return reports.category_yoy_change(model_chain(spark, data_dir).mart_daily)
 
 
 def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.domestic_share_by_place(_chain(spark, data_dir).fact)
+    return reports.domestic_share_by_place(model_chain(spark, data_dir).fact)
 
 
 def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.beat_ranking(_chain(spark, data_dir).stage)
+    return reports.beat_ranking(model_chain(spark, data_dir).stage)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, by: str = DEFAULT_TREND_BY) -> DataFrame:
-    return reports.daily_trend(_chain(spark, data_dir).mart_daily, by)
+    return reports.daily_trend(model_chain(spark, data_dir).mart_daily, by)
 
 
 def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKING_K) -> DataFrame:
-    return reports.district_ranking(_chain(spark, data_dir).mart_yearly, k)
+    return reports.district_ranking(model_chain(spark, data_dir).mart_yearly, k)
 
 
 def incident_map_points(spark: SparkSession, data_dir: str, year: int = DEFAULT_MAP_YEAR,
                         category: str = DEFAULT_MAP_CATEGORY) -> DataFrame:
-    return reports.incident_map_points(_chain(spark, data_dir).fact, year, category)
+    return reports.incident_map_points(model_chain(spark, data_dir).fact, year, category)
 
 
 def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     return reports.arrest_rate_by_category_year(chain.fact, chain.dim_date)
 
 
 def violent_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.violent_share_monthly(_chain(spark, data_dir).mart_daily)
+    return reports.violent_share_monthly(model_chain(spark, data_dir).mart_daily)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekday_hour_profile(_chain(spark, data_dir).stage)
+    return reports.weekday_hour_profile(model_chain(spark, data_dir).stage)
 
 
 def rolling_28_day_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     return reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
 
 
 def top_areas_per_year(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_AREAS_K) -> DataFrame:
-    return reports.top_areas_per_year(_chain(spark, data_dir).mart_yearly, k)
+    return reports.top_areas_per_year(model_chain(spark, data_dir).mart_yearly, k)
 
 
 def severity_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.severity_mix_by_district(_chain(spark, data_dir).mart_daily)
+    return reports.severity_mix_by_district(model_chain(spark, data_dir).mart_daily)
 
 
 def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.incident_grid_density(_chain(spark, data_dir).stage)
+    return reports.incident_grid_density(model_chain(spark, data_dir).stage)
 
 
 def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.reporting_lag_profile(_chain(spark, data_dir).stage)
+    return reports.reporting_lag_profile(model_chain(spark, data_dir).stage)
 
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_cases(_chain(spark, data_dir).stage)
+    return reports.approx_distinct_cases(model_chain(spark, data_dir).stage)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_lag_quantiles(_chain(spark, data_dir).stage)
+    return reports.approx_lag_quantiles(model_chain(spark, data_dir).stage)
 
 
 def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.heavy_hitter_blocks(_raw(spark, data_dir))
+    return reports.heavy_hitter_blocks(raw_incidents(spark, data_dir))
 
 
 # -- API pages ------------------------------------------------------------------------
@@ -374,7 +376,7 @@ def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all seven models into a fresh warehouse; one row per written model."""
-    return rebuild_models(spark, _raw(spark, data_dir), Warehouse.fresh(spark))
+    return rebuild_models(spark, raw_incidents(spark, data_dir), Warehouse.fresh(spark))
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str,
@@ -393,12 +395,12 @@ DEFAULT_HOTSPOTS_K = 8
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_HOTSPOTS_K) -> DataFrame:
-    return spatial.hotspots(_chain(spark, data_dir).stage, k)
+    return spatial.hotspots(model_chain(spark, data_dir).stage, k)
 
 
 def daily_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Next ``horizon`` days per district, learned up to the last calendar day."""
-    chain = _chain(spark, data_dir)
+    chain = model_chain(spark, data_dir)
     series = reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
     end = chain.dim_date.select(F.max("date")).scalar()
     return forecast.forecast(series, end, horizon)

@@ -21,7 +21,7 @@ from precinct.sources import landing, tables
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs._chain(spark, data_dir).stage
+    return jobs.model_chain(spark, data_dir).stage
 
 
 def complete_area_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +56,14 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows with their date, location and crime-type keys (left lookups)."""
-    chain = jobs._chain(spark, data_dir)
+    chain = jobs.model_chain(spark, data_dir)
     return facts.attach_keys(chain.stage, chain.dim_date, chain.dim_location,
                              chain.dim_crime_type)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact measures beside their calendar, area and crime-type attributes."""
-    chain = jobs._chain(spark, data_dir)
+    chain = jobs.model_chain(spark, data_dir)
     rows = marts.star_rows(chain.fact, chain.dim_date, chain.dim_location, chain.dim_crime_type)
     return rows.select(*marts.DAILY_GROUPING, "incident_count", "was_arrested", "is_domestic",
                        "is_violent_crime", "is_property_crime")
@@ -82,7 +82,7 @@ def type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs._chain(spark, data_dir).dim_location.drop("location_key")
+    return jobs.model_chain(spark, data_dir).dim_location.drop("location_key")
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def location_hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return jobs._chain(spark, data_dir).dim_date.select("date", *columns)
+    return jobs.model_chain(spark, data_dir).dim_date.select("date", *columns)
 
 
 def date_int_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 def test_snapshot_is_idempotent(spark, small_dir):
     from precinct.sources import tables
-    current = jobs._chain(spark, small_dir).dim_crime_type
+    current = jobs.model_chain(spark, small_dir).dim_crime_type
     at = dt.datetime(2025, 2, 1)
     once = history.merge_snapshot(tables.crime_type_history(spark, small_dir), current, at)
     twice = history.merge_snapshot(once, current, at)

@@ -30,7 +30,7 @@ def _lloyd(points, centers, rounds):
 
 
 def test_kmeans_matches_numpy(spark, small_dir):
-    stage = jobs._chain(spark, small_dir).stage
+    stage = jobs.model_chain(spark, small_dir).stage
     points = spatial.cluster_points(stage).cache()
     init = spatial.initial_centers(points, 4).toPandas()
     got = pd.DataFrame([r.asDict() for r in spatial.kmeans_centers(points, k=4, rounds=6)])
@@ -44,7 +44,7 @@ def test_kmeans_matches_numpy(spark, small_dir):
 
 
 def test_hotspots_cover_all_kept_points(spark, small_dir):
-    stage = jobs._chain(spark, small_dir).stage
+    stage = jobs.model_chain(spark, small_dir).stage
     spots = jobs.hotspot_clusters(spark, small_dir).toPandas()
     kept = spatial.cluster_points(stage).groupBy("year").count().toPandas()
     per_year = spots.groupby("year").incidents.sum()
@@ -71,7 +71,7 @@ def _pandas_forecast(series: pd.DataFrame, end: dt.date, horizon: int) -> pd.Dat
 
 
 def test_forecast_matches_pandas_and_tracks_held_out_days(spark, small_dir):
-    chain = jobs._chain(spark, small_dir)
+    chain = jobs.model_chain(spark, small_dir)
     series = reports.rolling_28_day_district(chain.mart_daily, chain.dim_date).cache()
     last = series.select(F.max("date")).first()[0]
     cut = last - dt.timedelta(days=28)
