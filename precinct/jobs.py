@@ -328,7 +328,9 @@ def json_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_key_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return api.flatten_records(api.page_records(tables.api_pages(spark, data_dir)))
+    """All records as columns; the parsed records are kept between the key scan and the flattening."""
+    records = api.page_records(tables.api_pages(spark, data_dir)).persist()
+    return api.flatten_records(records)
 
 
 def latest_complete_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def extract_month(spark: SparkSession, pages: DataFrame, run_date: dt.date,
     records writes nothing and returns no rows.
     """
     start, _ = previous_month_window(run_date)
-    records = month_records(pages, start)
+    records = month_records(pages, start).persist()
     keys = api.record_keys(records)
     flat = api.flatten_records(records, keys, leading=[])
     if not keys or flat.isEmpty():
