@@ -38,18 +38,22 @@ def stg_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per exact (category, FBI code): hash key, profile and classes."""
     return model_chain(spark, data_dir).dim_crime_type
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per complete police area: hash key, smallest place type, mean coordinates and counts."""
     return model_chain(spark, data_dir).dim_location
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free calendar from the first to the last incident date."""
     return model_chain(spark, data_dir).dim_date
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staging row with date, location and crime-type keys and a gap-free row key."""
     return model_chain(spark, data_dir).fact
 
 
@@ -61,6 +65,7 @@ def mart_daily_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_area_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly incidents, arrests and domestic counts and rates per police area, stored as a MART table."""
     chain = model_chain(spark, data_dir)
     return Warehouse.fresh(spark).replace("MART", "mart_area_yearly", chain.mart_yearly)
 
@@ -68,6 +73,7 @@ def mart_area_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- landing -----------------------------------------------------------------
 
 def landing_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picked landing file versions with their row counts and date range."""
     return landing.file_versions(tables.landed_incidents(spark, data_dir))
 
 
@@ -83,22 +89,27 @@ def built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows breaking the not-null checks on id, timestamp and category, one row per failed column."""
     return quality.check_not_null(model_chain(spark, data_dir).stage)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the dimensions' keys and the fact's row key."""
     return quality.check_unique(built_models(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and daily-mart key values without a parent row in their dimension."""
     return quality.check_relationships(built_models(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime-type severity levels outside LOW, MEDIUM, HIGH and CRITICAL."""
     return quality.check_accepted_values(model_chain(spark, data_dir).dim_crime_type)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All thirty declared checks with their failure counts."""
     return quality.quality_report(built_models(spark, data_dir))
 
 
@@ -120,23 +131,28 @@ def crime_type_snapshot(spark: SparkSession, data_dir: str,
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 history monthly snapshots would have built from nothing."""
     return history.replay_history(model_chain(spark, data_dir).stage)
 
 
 def history_as_of(spark: SparkSession, data_dir: str,
                   t: dt.datetime = DEFAULT_HISTORY_AS_OF) -> DataFrame:
+    """The crime-type versions valid at time ``t``."""
     return history.as_of(tables.crime_type_history(spark, data_dir), t)
 
 
 def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracked change between consecutive versions of a crime type."""
     return history.changes(tables.crime_type_history(spark, data_dir))
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit row per build start, SUCCESS once a later finish of its model exists."""
     return audit.run_audit(tables.model_run_events(spark, data_dir))
 
 
 def build_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds, finished builds and build seconds per model and start day."""
     return audit.build_durations(audit.run_audit(tables.model_run_events(spark, data_dir)))
 
 
@@ -151,27 +167,32 @@ DEFAULT_PAGE_LIMIT = 50_000
 
 
 def pending_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picked file versions without a LOADED ledger row, flagged when they replace a loaded version."""
     versions = landing.file_versions(tables.landed_incidents(spark, data_dir))
     return ledger.pending_versions(versions, tables.load_ledger(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing path: newest landed version against the latest LOADED ledger row."""
     versions = landing.file_versions(tables.landed_incidents(spark, data_dir))
     return ledger.reconcile(versions, tables.load_ledger(spark, data_dir))
 
 
 def ledger_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File versions the ledger shows as LOADED more than once."""
     return ledger.duplicate_loads(tables.load_ledger(spark, data_dir))
 
 
 def previous_month_filter(spark: SparkSession, data_dir: str,
                           run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Landed rows whose incident time lies in the month before ``run_date``."""
     return landing.previous_month_rows(tables.landed_incidents(spark, data_dir), run_date)
 
 
 def ordered_page(spark: SparkSession, data_dir: str,
                  window: tuple[dt.datetime, dt.datetime] = DEFAULT_PAGE_WINDOW,
                  offset: int = DEFAULT_PAGE_OFFSET, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """One page of a window's staging rows in incident-time order, with positions."""
     return ordering.ordered_page(model_chain(spark, data_dir).stage, window[0], window[1], offset, limit)
 
 
@@ -191,14 +212,17 @@ def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file version: the data columns that hold any value."""
     return profiles.header_drift(tables.landed_incidents(spark, data_dir))
 
 
 def null_profile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of NULLs per raw data column and incident month."""
     return profiles.null_profile_monthly(raw_incidents(spark, data_dir))
 
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids held by several RAW rows, with file and version counts."""
     return profiles.duplicate_ids(raw_incidents(spark, data_dir))
 
 
@@ -209,10 +233,12 @@ def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spellings that differ only by case or surrounding white space."""
     return profiles.category_case_variants(raw_incidents(spark, data_dir))
 
 
 def iucr_fbi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence codes mapped to several FBI codes, with rows and shares."""
     return profiles.iucr_fbi_conflicts(model_chain(spark, data_dir).stage)
 
 
@@ -227,6 +253,7 @@ DEFAULT_MAP_CATEGORY = "THEFT"
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals from RAW down to both marts, and whether they balance."""
     models = built_models(spark, data_dir)
     return reports.stage_reconciliation(raw_incidents(spark, data_dir), models.stg_incidents,
                                         models.fct_events, models.mart_daily_by_area,
@@ -234,86 +261,106 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_gaps_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days on which a police district recorded no incident."""
     chain = model_chain(spark, data_dir)
     return reports.calendar_gaps_by_district(chain.fact, chain.dim_date, chain.dim_location)
 
 
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year: incidents and arrest rate beside the previous year's."""
     return reports.area_year_over_year(model_chain(spark, data_dir).mart_yearly)
 
 
 def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly incidents per district with the change from the month before."""
     return reports.month_over_month_district(model_chain(spark, data_dir).mart_daily)
 
 
 def category_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly incidents per category with the change ratio from the year before."""
     return reports.category_yoy_change(model_chain(spark, data_dir).mart_daily)
 
 
 def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and domestic share per place type."""
     return reports.domestic_share_by_place(model_chain(spark, data_dir).fact)
 
 
 def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest beats of each district, ties kept."""
     return reports.beat_ranking(model_chain(spark, data_dir).stage)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, by: str = DEFAULT_TREND_BY) -> DataFrame:
+    """Daily incident totals per district or per category."""
     return reports.daily_trend(model_chain(spark, data_dir).mart_daily, by)
 
 
 def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKING_K) -> DataFrame:
+    """The top ``k`` districts by incidents with the arrest rate from summed counts."""
     return reports.district_ranking(model_chain(spark, data_dir).mart_yearly, k)
 
 
 def incident_map_points(spark: SparkSession, data_dir: str, year: int = DEFAULT_MAP_YEAR,
                         category: str = DEFAULT_MAP_CATEGORY) -> DataFrame:
+    """Coordinates of the incidents of one year and category."""
     return reports.incident_map_points(model_chain(spark, data_dir).fact, year, category)
 
 
 def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents, arrests and arrest rate per year and category."""
     chain = model_chain(spark, data_dir)
     return reports.arrest_rate_by_category_year(chain.fact, chain.dim_date)
 
 
 def violent_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly city-wide totals with the violent share."""
     return reports.violent_share_monthly(model_chain(spark, data_dir).mart_daily)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrest rate per day of week and hour."""
     return reports.weekday_hour_profile(model_chain(spark, data_dir).stage)
 
 
 def rolling_28_day_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense daily series per district with a trailing 28-day sum."""
     chain = model_chain(spark, data_dir)
     return reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
 
 
 def top_areas_per_year(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_AREAS_K) -> DataFrame:
+    """The ``k`` busiest police areas of each year, ties kept."""
     return reports.top_areas_per_year(model_chain(spark, data_dir).mart_yearly, k)
 
 
 def severity_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district split by severity level."""
     return reports.severity_mix_by_district(model_chain(spark, data_dir).mart_daily)
 
 
 def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrests per 0.01-degree grid cell."""
     return reports.incident_grid_density(model_chain(spark, data_dir).stage)
 
 
 def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident year: exact median and 90th percentile update lag, and the late share."""
     return reports.reporting_lag_profile(model_chain(spark, data_dir).stage)
 
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and year: rows and a HyperLogLog++ estimate of distinct case numbers."""
     return reports.approx_distinct_cases(model_chain(spark, data_dir).stage)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: approximate 50th, 90th and 99th percentile update lag."""
     return reports.approx_lag_quantiles(model_chain(spark, data_dir).stage)
 
 
 def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address blocks holding at least half a percent of all incidents."""
     return reports.heavy_hitter_blocks(raw_incidents(spark, data_dir))
 
 
@@ -334,16 +381,19 @@ def union_key_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_complete_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month window: the latest complete extract run and its counts."""
     return api.latest_complete_runs(tables.api_pages(spark, data_dir))
 
 
 def extract_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract run: pages, records, completeness and the first failure."""
     return api.run_summary(tables.api_pages(spark, data_dir)).select(
         "run_id", "window_start", "pages", "records", "started_at", "ended_at", "complete",
         "failure")
 
 
 def extract_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of a window's latest complete run that earlier runs did not return."""
     return api.late_records(tables.api_pages(spark, data_dir))
 
 
@@ -397,6 +447,7 @@ DEFAULT_HOTSPOTS_K = 8
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_HOTSPOTS_K) -> DataFrame:
+    """Yearly k-means hotspots of incident coordinates."""
     return spatial.hotspots(model_chain(spark, data_dir).stage, k)
 
 
