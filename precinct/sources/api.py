@@ -183,3 +183,54 @@ def late_records(pages: DataFrame) -> DataFrame:
     return (fresh.groupBy("window_start", "id").agg(first.alias("f"))
             .select("window_start", "id", F.col("f.date").alias("date"),
                     F.col("f.updated_on").alias("updated_on")))
+
+
+# DuckDB oracle: one line per extract run.
+RUN_HEALTH_SQL = """
+WITH p AS (SELECT * FROM api_pages QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+c AS (
+  SELECT *,
+         CASE WHEN http_status IS NULL THEN 'no_response'
+              WHEN http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'bad_body'
+         END AS rejection
+  FROM p),
+r AS (
+  SELECT *, CASE WHEN rejection IS NULL THEN json_array_length(body) END AS records,
+         max(page_offset) OVER (PARTITION BY run_id) AS last_offset
+  FROM c),
+runs AS (
+  SELECT run_id, any_value(window_start) AS window_start, count(*) AS pages,
+         CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
+         min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
+         count(*) FILTER (WHERE rejection IS NOT NULL) = 0
+           AND count(DISTINCT page_offset) = count(*) AND min(page_offset) = 0
+           AND min(page_limit) = max(page_limit)
+           AND count(*) FILTER (WHERE page_offset % page_limit <> 0) = 0
+           AND max(page_offset) = (count(*) - 1) * min(page_limit)
+           AND count(*) FILTER (WHERE page_offset < last_offset
+                                AND records IS DISTINCT FROM page_limit) = 0
+           AND arg_max(records, page_offset) < min(page_limit) AS complete,
+         arg_min(rejection, page_offset) FILTER (WHERE rejection IS NOT NULL) AS first_failure
+  FROM r GROUP BY run_id)
+SELECT run_id, window_start, pages, records, started_at, ended_at, coalesce(complete, false) AS complete,
+       CASE WHEN complete THEN 'none' ELSE coalesce(first_failure, 'incomplete') END AS failure
+FROM runs
+"""
+
+# DuckDB oracle: the latest complete run of each month window.
+LATEST_COMPLETE_SQL = f"""
+WITH h AS ({RUN_HEALTH_SQL})
+SELECT window_start, arg_max(window_end, (ended_at, run_id)) FILTER (WHERE complete) AS window_end,
+       arg_max(run_id, (ended_at, run_id)) FILTER (WHERE complete) AS run_id,
+       arg_max(pages, (ended_at, run_id)) FILTER (WHERE complete) AS pages,
+       arg_max(records, (ended_at, run_id)) FILTER (WHERE complete) AS records,
+       arg_max(started_at, (ended_at, run_id)) FILTER (WHERE complete) AS first_fetched_at,
+       max(ended_at) FILTER (WHERE complete) AS last_fetched_at,
+       count(*) FILTER (WHERE NOT complete) AS failed_runs
+FROM (SELECT h.*, e.window_end FROM h
+      JOIN (SELECT run_id AS rid, any_value(window_end) AS window_end FROM api_pages GROUP BY 1) e
+        ON h.run_id = e.rid)
+GROUP BY window_start
+HAVING count(*) FILTER (WHERE complete) > 0
+"""

@@ -147,3 +147,13 @@ def test_late_records(spark, request, which):
     got = {(r.window_start, r.id): (r.date, r.updated_on)
            for r in jobs.extract_late_records(spark, data_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_run_health_and_latest_match_sql(spark, request, which):
+    from precinct.sources import api
+    from tests.oracle import assert_same_rows
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(jobs.extract_run_health(spark, data_dir), data_dir, api.RUN_HEALTH_SQL)
+    assert_same_rows(jobs.latest_complete_extract(spark, data_dir), data_dir,
+                     api.LATEST_COMPLETE_SQL)
