@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.llm.tables import read, stored
-from precinct.llm.words import hashed_words, seeded
+from precinct.llm.words import hashed_words, seeded, slices
 from precinct.session import fresh_dir
 
 START, END = seeded(2, 4)
@@ -32,8 +32,6 @@ START, END = seeded(2, 4)
 SHARD_BYTES = 32 << 20
 #: Tokens counted in memory before their counts are passed on.
 FLUSH_TOKENS = 2_000_000
-#: Text bytes scored or hashed at once.
-STEP_BYTES = 4 << 20
 
 _BLOBS = "kind string, shard long, keys binary, counts binary"
 _HALF = np.uint64(32)
@@ -53,13 +51,6 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return (before >> _HALF << _HALF) | (tokens >> _HALF)
 
 
-def _steps(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about STEP_BYTES of text each."""
-    rows = max(1, int(len(batch) * STEP_BYTES / max(batch.column(column).nbytes, STEP_BYTES)))
-    for lo in range(0, len(batch), rows):
-        yield batch.slice(lo, rows)
-
-
 def _shard_of(keys: np.ndarray, bits: int, shards: int) -> np.ndarray:
     """Range shards: equal parts of the key space, in key order."""
     return (keys >> np.uint64(bits - 32)) * np.uint64(shards) >> _HALF
@@ -227,7 +218,7 @@ def train(texts: DataFrame, text_col: str = "text") -> WordModel:
             held.clear()
 
         for batch in batches:
-            for part in _steps(batch, 0):
+            for part in slices(batch, 0):
                 tokens, before, _ = _tokens(part.column(0))
                 held.append((tokens, _pairs(before, tokens)))
                 if sum(len(x) for x, _ in held) >= FLUSH_TOKENS:
@@ -290,7 +281,7 @@ def score(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: s
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _steps(batch, 1):
+            for part in slices(batch, 1):
                 tokens, before, at = _tokens(part.column(1))
                 counts = model.word_counts(tokens)
                 base = np.log10((counts + 0.5) / spread)

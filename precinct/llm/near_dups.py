@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from precinct.llm.components import components
 from precinct.llm.tables import beside_texts, decided, read, stored
-from precinct.llm.words import hashed_words, mix, seeded
+from precinct.llm.words import hashed_words, mix, seeded, slices
 
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8^7)^50 = 8e-6.
 BANDS, ROWS = 50, 7
@@ -111,7 +111,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows = [(set_key(s), len(s), signature(s).tobytes()) if len(s) else (None, 0, None)
                     for s in shingle_sets(batch.column(1), width)]
             keys, sizes, signatures = zip(*rows) if rows else ((), (), ())
@@ -125,7 +125,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(node, shingles) of the nodes in ``wanted`` (node, id), from the text of document ``id``."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             sets = list(shingle_sets(batch.column(1), width))
             ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes hashed at once; a longer text is hashed in several windows.
 WINDOW_BYTES = 1 << 18
+#: Text bytes of the rows whose words are held at once.
+SLICE_BYTES = 4 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -61,6 +63,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about SLICE_BYTES of text in the column each."""
+    rows = max(1, int(len(batch) * SLICE_BYTES / max(batch.column(column).nbytes, SLICE_BYTES)))
+    for lo in range(0, len(batch), rows):
+        yield batch.slice(lo, rows)
+
+
 def _windows(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes into windows that end before a blank or at the end of a text."""
     lo = 0
