@@ -75,4 +75,12 @@ def to_boolean_strict(column: str) -> Column:
 def is_violation(column: str) -> Column:
     """True when a non-NULL raw value would be rejected by staging."""
     text = F.col(column)
-    return text.isNotNull() & ~text.rlike(accepted_form(column))
+    if column in TIMESTAMP_COLUMNS:
+        value = text.try_cast("timestamp_ntz")
+    elif column in WHOLE_NUMBER_COLUMNS:
+        value = text.try_cast("decimal(38,0)").try_cast("bigint")
+    elif column in DOUBLE_COLUMNS:
+        value = text.try_cast("double")
+    else:
+        value = text
+    return text.isNotNull() & (~text.rlike(accepted_form(column)) | value.isNull())

@@ -263,7 +263,7 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_gaps_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days on which a police district recorded no incident."""
     chain = model_chain(spark, data_dir)
-    return reports.calendar_gaps_by_district(chain.fact, chain.dim_date, chain.dim_location)
+    return reports.calendar_gaps_by_district(chain.keyed, chain.dim_date, chain.dim_location)
 
 
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +283,7 @@ def category_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and domestic share per place type."""
-    return reports.domestic_share_by_place(model_chain(spark, data_dir).fact)
+    return reports.domestic_share_by_place(model_chain(spark, data_dir).keyed)
 
 
 def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,13 +304,13 @@ def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKIN
 def incident_map_points(spark: SparkSession, data_dir: str, year: int = DEFAULT_MAP_YEAR,
                         category: str = DEFAULT_MAP_CATEGORY) -> DataFrame:
     """Coordinates of the incidents of one year and category."""
-    return reports.incident_map_points(model_chain(spark, data_dir).fact, year, category)
+    return reports.incident_map_points(model_chain(spark, data_dir).keyed, year, category)
 
 
 def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents, arrests and arrest rate per year and category."""
     chain = model_chain(spark, data_dir)
-    return reports.arrest_rate_by_category_year(chain.fact, chain.dim_date)
+    return reports.arrest_rate_by_category_year(chain.keyed, chain.dim_date)
 
 
 def violent_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

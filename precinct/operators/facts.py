@@ -1,7 +1,7 @@
 """The incident fact: every staging row with its three dimension keys.
 
-Dimension lookups are left equi-joins against size-checked broadcasts, so the
-fact is never shuffled for them. The row key is gap-free (1..N) in the order
+Dimension lookups are left equi-joins; Spark broadcasts a dimension whose measured
+size allows it. The row key is gap-free (1..N) in the order
 incident_date, id as text, crime_category, each with NULLs last.
 """
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinct import schemas
-from precinct.operators.joins import broadcast_if_small
 from precinct.operators.ordering import with_row_number
 
 FACT_ORDER = ["incident_date", "id", "crime_category"]
@@ -28,16 +27,23 @@ def attach_keys(stage: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
         "id", "incident_date", "incident_year", "crime_category", "fbi_code",
         "location_description", "was_arrested", "is_domestic", "latitude",
         "longitude", *schemas.AREA_COLUMNS)
-    dates = broadcast_if_small(dim_date.select(
-        F.col("date").alias("incident_date"), "date_key"))
-    areas = broadcast_if_small(dim_location.select(*schemas.AREA_COLUMNS, "location_key"))
-    types = broadcast_if_small(dim_crime_type.select("crime_category", "fbi_code", "crime_type_key"))
+    dates = dim_date.select(
+        F.col("date").alias("incident_date"), "date_key")
+    areas = dim_location.select(*schemas.AREA_COLUMNS, "location_key")
+    types = dim_crime_type.select("crime_category", "fbi_code", "crime_type_key")
     return (narrowed
             .join(dates, "incident_date", "left")
             .join(areas, schemas.AREA_COLUMNS, "left")
             .join(types, ["crime_category", "fbi_code"], "left"))
 
 
+def keyed_incidents(stage: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
+                    dim_crime_type: DataFrame) -> DataFrame:
+    """The fact without its row key, which marts and reports never read."""
+    return (attach_keys(stage, dim_date, dim_location, dim_crime_type)
+            .withColumn("incident_count", F.lit(1)))
+
+
 def fct_events(stage: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
                dim_crime_type: DataFrame) -> DataFrame:
     keyed = attach_keys(stage, dim_date, dim_location, dim_crime_type)

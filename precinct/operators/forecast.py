@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.operators.joins import broadcast_if_small
 
 
 def fit(daily: DataFrame, end, level_days: int = 28, season_days: int = 364) -> DataFrame:
@@ -50,7 +49,7 @@ def forecast(daily: DataFrame, end, horizon: int = 28, level_days: int = 28,
     days = (daily.select("police_district").distinct()
             .select("police_district", F.explode(F.sequence(
                 F.date_add(end_col, 1), F.date_add(end_col, horizon))).alias("forecast_date")))
-    return (days.join(broadcast_if_small(model),
+    return (days.join(model,
                       (days["police_district"] == model["police_district"])
                       & (F.dayofweek(days["forecast_date"]) == model["day_of_week_us"]), "left")
             .select(days["police_district"], "forecast_date",

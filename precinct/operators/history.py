@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from precinct import schemas
 from precinct.functions import classify, keys
 from precinct.functions.calendar import ntz_literal
-from precinct.operators.joins import broadcast_if_small
 
 TRACKED = schemas.TRACKED_TYPE_COLUMNS
 DIM_COLUMNS = schemas.DIM_CRIME_TYPE_COLUMNS
@@ -41,22 +40,24 @@ def _same_tracked(left: str, right: str) -> Column:
     return cond
 
 
+def _no_clash(clash: Column) -> Column:
+    """True, or a failed job for a clash; as a filter it can't be optimised away."""
+    message = F.concat(F.lit("crime_type_key occurs more than once: "), F.col("crime_type_key"))
+    return F.when(clash, F.raise_error(message).cast("boolean")).otherwise(True)
+
+
 def current_rows(dim_crime_type: DataFrame) -> DataFrame:
     """Snapshot input: dimension rows with a key; a repeated key fails the job."""
     rows = dim_crime_type.where(F.col("crime_type_key").isNotNull()).select(*DIM_COLUMNS)
     counted = F.count(F.lit(1)).over(Window.partitionBy("crime_type_key"))
-    return (rows.withColumn("__n", counted)
-            .withColumn("__n", F.when(F.col("__n") > 1, F.raise_error(F.concat(
-                F.lit("crime_type_key occurs more than once: "), F.col("crime_type_key"))))
-                .otherwise(F.col("__n")))
-            .drop("__n"))
+    return rows.withColumn("__n", counted).where(_no_clash(F.col("__n") > 1)).drop("__n")
 
 
 def merge_snapshot(history: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The whole new history after applying ``current`` at ``as_of``."""
     at = ntz_literal(as_of)
     history = history.select(*schemas.HISTORY_COLUMNS)
-    cur = broadcast_if_small(current_rows(current))
+    cur = current_rows(current)
     closed = history.where(F.col("valid_to").isNotNull())
     open_v = history.where(F.col("valid_to").isNull())
 
@@ -155,13 +156,13 @@ def replay_history(stage: DataFrame) -> DataFrame:
 
 
 def current_rows_guard(versions: DataFrame) -> DataFrame:
-    """Fail when two crime types share one key at the same cut-off."""
-    counted = F.count(F.lit(1)).over(Window.partitionBy("crime_type_key", "valid_from"))
-    return (versions.withColumn("__n", counted)
-            .withColumn("__n", F.when(F.col("__n") > 1, F.raise_error(F.concat(
-                F.lit("crime_type_key occurs more than once: "), F.col("crime_type_key"))))
-                .otherwise(F.col("__n")))
-            .drop("__n"))
+    """Fail when two crime types share one key, at whatever cut-offs."""
+    same_key = Window.partitionBy("crime_type_key")
+    crime_type = F.struct("crime_category", "fbi_code")
+    return (versions.withColumn("__low", F.min(crime_type).over(same_key))
+            .withColumn("__high", F.max(crime_type).over(same_key))
+            .where(_no_clash(F.col("crime_type_key").isNotNull() & ~F.col("__low").eqNullSafe(F.col("__high"))))
+            .drop("__low", "__high"))
 
 
 # DuckDB oracle: versions valid at a point in time.

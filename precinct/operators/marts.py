@@ -16,7 +16,6 @@ from precinct.functions.calendar import guarded_rate
 from precinct.operators.dimensions import (CALENDAR_DIMENSION_SQL, CRIME_TYPE_DIMENSION_SQL,
                                            LOCATION_DIMENSION_SQL)
 from precinct.operators.facts import keyed_fact_sql
-from precinct.operators.joins import broadcast_if_small
 from precinct.operators.staging import STAGED_INCIDENTS_SQL
 
 DAILY_GROUPING = ["date_key", "date", "year", "month", "year_quarter", "police_district",
@@ -33,14 +32,14 @@ def star_rows(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
     f = fact.select(F.col("date_key").alias("f_date"), F.col("location_key").alias("f_loc"),
                     F.col("crime_type_key").alias("f_type"), "incident_count",
                     "was_arrested", "is_domestic")
-    d = broadcast_if_small(dim_date.select("date_key", "date", "year", "month", "year_quarter"))
-    loc = broadcast_if_small(dim_location.select("location_key", *schemas.AREA_COLUMNS))
+    d = dim_date.select("date_key", "date", "year", "month", "year_quarter")
+    loc = dim_location.select("location_key", *schemas.AREA_COLUMNS)
     rows = (f.join(d, f["f_date"] == d["date_key"], "left")
             .join(loc, f["f_loc"] == loc["location_key"], "left"))
     if dim_crime_type is not None:
-        t = broadcast_if_small(dim_crime_type.select(
+        t = dim_crime_type.select(
             "crime_type_key", "crime_category", "severity_level", "is_violent_crime",
-            "is_property_crime"))
+            "is_property_crime")
         rows = rows.join(t, rows["f_type"] == t["crime_type_key"], "left")
     return rows
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from precinct.functions.classify import SEVERITY_LEVELS
 from precinct.operators.dimensions import (CALENDAR_DIMENSION_SQL, CRIME_TYPE_DIMENSION_SQL,
                                            LOCATION_DIMENSION_SQL)
-from precinct.operators.joins import broadcast_if_small
 from precinct.operators.marts import DAILY_MART_SQL, KEYED_FACT_SQL, YEARLY_MART_SQL
 from precinct.operators.staging import STAGED_INCIDENTS_SQL
 
@@ -99,7 +98,7 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
     counted = (child.where(F.col(column).isNotNull())
                .groupBy(F.col(column).alias("__key"))
                .agg(F.count(F.lit(1)).alias("child_rows")))
-    parents = broadcast_if_small(parent.select(F.col(parent_column).alias("__key")).distinct())
+    parents = parent.select(F.col(parent_column).alias("__key")).distinct()
     return (counted.join(parents, "__key", "left_anti")
             .select(F.col("__key").cast("string").alias("value"), "child_rows"))
 

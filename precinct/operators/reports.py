@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.functions.calendar import guarded_rate
-from precinct.operators.joins import broadcast_if_small
 from precinct.operators.ordering import with_row_number
 
 AREA = schemas.AREA_COLUMNS
@@ -67,8 +66,8 @@ def calendar_gaps_by_district(fact: DataFrame, dim_date: DataFrame,
     cal_lo = dim_date.select(F.min("date")).scalar()
     cal_hi = dim_date.select(F.max("date")).scalar()
     districts = dim_location.select("police_district").distinct()
-    loc = broadcast_if_small(dim_location.select("location_key", "police_district"))
-    days = broadcast_if_small(dim_date.select("date_key", "date"))
+    loc = dim_location.select("location_key", "police_district")
+    days = dim_date.select("date_key", "date")
     seen = (fact.select("location_key", "date_key")
             .join(loc, "location_key").join(days, "date_key")
             .select("police_district", "date").distinct())
@@ -177,7 +176,7 @@ def incident_map_points(fact: DataFrame, year: int, category: str) -> DataFrame:
 
 
 def arrest_rate_by_category_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    days = broadcast_if_small(dim_date.select("date_key", "year"))
+    days = dim_date.select("date_key", "year")
     rows = fact.select("date_key", "crime_category", "incident_count", "was_arrested").join(
         days, "date_key", "left")
     counts = (rows.groupBy("year", "crime_category")
@@ -277,9 +276,9 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float])
     before = Window.orderBy(g.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "__n",
                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    targets = broadcast_if_small(offsets.select(F.col(group).alias("__g"), "__off", *[
+    targets = offsets.select(F.col(group).alias("__g"), "__off", *[
         F.greatest(F.ceil(F.col("__n") * F.lit(q)), F.lit(1)).cast("bigint").alias(f"__t_{name}")
-        for name, q in qs.items()]))
+        for name, q in qs.items()])
     joined = numbered.join(targets, F.col(group).eqNullSafe(F.col("__g")))
     rank = F.col("__place") - F.col("__off")
     return joined.groupBy(group).agg(*[

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from precinct.operators.joins import broadcast_if_small
 from precinct.plans.lineage import materialize, spread
 
 EARTH_KM_PER_DEGREE = 111.195
@@ -24,19 +23,12 @@ EARTH_KM_PER_DEGREE = 111.195
 CENTER_SCHEMA = "year int, cluster_id int, center_lat double, center_lon double"
 
 
-def cluster_points(stage: DataFrame, trim: float = 0.001) -> DataFrame:
-    """Points with a year and both coordinates, inside each year's trimmed box."""
-    pts = (stage.where(F.col("incident_date").isNotNull() & F.col("latitude").isNotNull()
-                       & F.col("longitude").isNotNull())
-           .select(F.year("incident_date").alias("year"), F.col("latitude").alias("lat"),
-                   F.col("longitude").alias("lon"), "was_arrested"))
-    box = pts.groupBy("year").agg(
-        F.percentile_approx("lat", [trim, 1 - trim]).alias("lat_q"),
-        F.percentile_approx("lon", [trim, 1 - trim]).alias("lon_q"))
-    return (pts.join(broadcast_if_small(box), "year")
-            .where(F.col("lat").between(F.col("lat_q")[0], F.col("lat_q")[1])
-                   & F.col("lon").between(F.col("lon_q")[0], F.col("lon_q")[1]))
-            .select("year", "lat", "lon", "was_arrested"))
+def cluster_points(stage: DataFrame) -> DataFrame:
+    """Every point with a year and both coordinates."""
+    return (stage.where(F.col("incident_date").isNotNull() & F.col("latitude").isNotNull()
+                        & F.col("longitude").isNotNull())
+            .select(F.year("incident_date").alias("year"), F.col("latitude").alias("lat"),
+                    F.col("longitude").alias("lon"), "was_arrested"))
 
 
 def initial_centers(points: DataFrame, k: int) -> DataFrame:
@@ -56,41 +48,27 @@ def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Colum
     return F.sqrt(dx * dx + dy * dy)
 
 
-def assign(points: DataFrame, centers: list, k: int) -> DataFrame:
-    """Each point with the id of its nearest center of the same year.
+def assign(points: DataFrame, centers: list) -> DataFrame:
+    """Each point with the id of its nearest center of the same year, the smaller id on ties.
 
-    ``centers`` are center rows held by the driver (k per year). They join
-    the points as one row of arrays per year (a broadcast bounded by the
-    number of years), and the k distances are plain double expressions, so
-    the nearest-center search stays inside whole-stage code generation.
+    ``centers`` are center rows held by the driver (k per year). They join the
+    points as one row with an array of centers per year.
     """
-    spark = points.sparkSession
-    per_year = (spark.createDataFrame(centers, CENTER_SCHEMA).groupBy("year")
-                .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "center_lat",
-                                                          "center_lon"))).alias("c"))
-                .select("year", F.col("c.cluster_id").alias("__cid"),
-                        F.col("c.center_lat").alias("__clat"), F.col("c.center_lon").alias("__clon")))
-    rows = points.join(broadcast_if_small(per_year), "year")
-    dist = [F.when(F.size("__cid") > i, _distance_deg(F.col("lat"), F.col("lon"),
-                                                      F.col("__clat")[i], F.col("__clon")[i]))
-            for i in range(k)]
-    rows = rows.select("*", *[d.alias(f"__d{i}") for i, d in enumerate(dist)])
-    nearest = F.least(*[F.col(f"__d{i}") for i in range(k)])
-    pick = None
-    for i in range(k):
-        hit = F.col(f"__d{i}") == F.col("distance_deg")
-        pick = F.when(hit, F.col("__cid")[i]) if pick is None else pick.when(hit, F.col("__cid")[i])
-    return (rows.withColumn("distance_deg", nearest).withColumn("cluster_id", pick)
-            .select("year", "lat", "lon", "was_arrested", "cluster_id", "distance_deg"))
-
-
-def kmeans_centers(points: DataFrame, k: int = 8, rounds: int = 10,
-                   tolerance_deg: float = 1e-7) -> list:
-    """Refine the initial centers with up to ``rounds`` Lloyd iterations; returns center rows."""
+    per_year = (points.sparkSession.createDataFrame(centers, CENTER_SCHEMA).groupBy("year")
+                .agg(F.collect_list(F.struct("cluster_id", "center_lat", "center_lon")).alias("__centers")))
+    nearest = F.array_min(F.transform("__centers", lambda c: F.struct(
+        _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("distance_deg"),
+        c["cluster_id"].alias("cluster_id"))))
+    return (points.join(per_year, "year").withColumn("__nearest", nearest)
+            .select("year", "lat", "lon", "was_arrested", "__nearest.cluster_id", "__nearest.distance_deg"))
+
+
+def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-4) -> list:
+    """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 10 m)."""
     centers = initial_centers(points, k).collect()
-    for _ in range(rounds):
+    while True:
         moved = {(r.year, r.cluster_id): r for r in
-                 assign(points, centers, k).groupBy("year", "cluster_id")
+                 assign(points, centers).groupBy("year", "cluster_id")
                  .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"))
                  .collect()}
         updated, shift = [], 0.0
@@ -103,19 +81,18 @@ def kmeans_centers(points: DataFrame, k: int = 8, rounds: int = 10,
                                center_lon=lon))
         centers = updated
         if shift <= tolerance_deg:
-            break
-    return centers
+            return centers
 
 
-def hotspots(stage: DataFrame, k: int = 8, rounds: int = 10) -> DataFrame:
+def hotspots(stage: DataFrame, k: int = 8) -> DataFrame:
     """Per year and cluster: center, incidents, arrests and mean distance in km.
 
     The points are checkpointed to the shared folder once, so every
     refinement round scans four narrow columns instead of re-deriving them.
     """
     points = materialize(spread(cluster_points(stage)))
-    centers = kmeans_centers(points, k, rounds)
-    assigned = assign(points, centers, k)
+    centers = kmeans_centers(points, k)
+    assigned = assign(points, centers)
     center_table = points.sparkSession.createDataFrame(centers, CENTER_SCHEMA)
     stats = assigned.groupBy("year", "cluster_id").agg(
         F.count(F.lit(1)).alias("incidents"),

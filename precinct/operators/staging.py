@@ -53,18 +53,11 @@ def stage_incidents(raw: DataFrame, *keep: str) -> DataFrame:
 def cast_violations(landed: DataFrame) -> DataFrame:
     """One row per non-NULL raw value that staging would reject.
 
-    The checked columns are unpivoted with ``stack`` inside the scan's
-    codegen stage, then filtered; no shuffle is needed.
+    The checked columns become rows without a shuffle.
     """
-    checked = casts.CHECKED_COLUMNS
-    stack = "stack({n}, {args}) as (column_name, value, bad)".format(
-        n=len(checked),
-        args=", ".join(f"'{c}', `{c}`, `{c}` IS NOT NULL AND NOT `{c}` RLIKE '{_sql(casts.accepted_form(c))}'"
-                       for c in checked))
-    return (landed
-            .select("file_path", "id", *[F.col(c) for c in checked])
-            .selectExpr("file_path", "id", stack)
-            .where(F.col("bad"))
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                                casts.is_violation(c).alias("bad")) for c in casts.CHECKED_COLUMNS))
+    return (landed.select("file_path", "id", F.inline(values)).where("bad")
             .select("file_path", "id", "column_name", "value"))
 
 
@@ -77,10 +70,6 @@ def clean_rows(landed: DataFrame) -> DataFrame:
     return landed.where(~bad)
 
 
-def _sql(pattern: str) -> str:
-    return pattern.replace("\\", "\\\\").replace("'", "\\'")
-
-
 # DuckDB oracle over the source tables: the staging rows of picked files.
 STAGED_INCIDENTS_SQL = r"""
 WITH raw AS MATERIALIZED (

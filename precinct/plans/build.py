@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from precinct import schemas
@@ -45,37 +44,41 @@ class ModelChain:
 
     @cached_property
     def stage(self) -> DataFrame:
-        """Staging rows, kept once computed; every later model reads them.
+        """Staging rows as a plain projection, so readers scan only the columns they use.
 
-        Their lineage is one scan and projection, so a lost block is cheap to
-        recompute; the stored build (``rebuild_models``) writes them instead.
+        The stored build (``rebuild_models``) writes them once for all models.
         """
-        return staging.stage_incidents(self.raw).persist(StorageLevel.MEMORY_AND_DISK)
+        return staging.stage_incidents(self.raw)
 
     @cached_property
     def dim_crime_type(self) -> DataFrame:
-        return dimensions.dim_crime_type(self.stage).cache()
+        return dimensions.dim_crime_type(self.stage)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(self.stage).cache()
+        return dimensions.dim_location(self.stage)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.stage).cache()
+        return dimensions.dim_date(self.stage)
 
     @cached_property
     def fact(self) -> DataFrame:
         return facts.fct_events(self.stage, self.dim_date, self.dim_location, self.dim_crime_type)
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Incidents with their dimension keys, for everything that needs no row key."""
+        return facts.keyed_incidents(self.stage, self.dim_date, self.dim_location, self.dim_crime_type)
+
     @cached_property
     def mart_daily(self) -> DataFrame:
-        return marts.mart_daily_by_area(self.fact, self.dim_date, self.dim_location,
+        return marts.mart_daily_by_area(self.keyed, self.dim_date, self.dim_location,
                                         self.dim_crime_type)
 
     @cached_property
     def mart_yearly(self) -> DataFrame:
-        return marts.mart_area_yearly(self.fact, self.dim_date, self.dim_location)
+        return marts.mart_area_yearly(self.keyed, self.dim_date, self.dim_location)
 
 
 def record_run_event(warehouse: Warehouse, model_name: str, event_type: str,

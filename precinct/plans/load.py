@@ -21,13 +21,13 @@ import csv
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from precinct import schemas
 from precinct.functions.calendar import ntz_literal
-from precinct.operators.joins import broadcast_if_small
 from precinct.plans.extract import CSV_READ_OPTIONS
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import landing, ledger
@@ -50,7 +50,9 @@ def read_raw(warehouse: Warehouse) -> DataFrame:
     path = raw_table_path(warehouse)
     try:
         return spark.read.parquet(path).drop(PARTITION_COLUMN)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ", ".join(
             ["file_path string", "file_modified_at timestamp_ntz"]
             + [f"{c} string" for c in schemas.RAW_DATA_COLUMNS]))
@@ -74,9 +76,18 @@ def load_pending(landed: DataFrame, warehouse: Warehouse,
     if pending.isEmpty():
         return spark.createDataFrame([], picked.select(
             "file_path", *schemas.RAW_DATA_COLUMNS).schema)
-    versions_to_load = broadcast_if_small(pending.select(*landing.VERSION_KEY))
+    versions_to_load = pending.select(*landing.VERSION_KEY)
     rows = picked.join(versions_to_load, landing.VERSION_KEY, "left_semi")
-    (rows.select("file_path", "file_modified_at", *schemas.RAW_DATA_COLUMNS,
+    # Each file's partition ends with its newest version, never one older than what is loaded.
+    loaded = (read_ledger(warehouse).where("status = 'LOADED'").groupBy("file_path")
+              .agg(F.max("file_modified_at").alias("loaded_version")))
+    newest = (pending.groupBy("file_path").agg(F.max("file_modified_at").alias("file_modified_at"))
+              .join(loaded, "file_path", "left")
+              .where("loaded_version IS NULL OR file_modified_at > loaded_version"))
+    newest = spark.createDataFrame(newest.select(*landing.VERSION_KEY).collect(),
+                                   pending.select(*landing.VERSION_KEY).schema)
+    (rows.join(newest, landing.VERSION_KEY, "left_semi")
+     .select("file_path", "file_modified_at", *schemas.RAW_DATA_COLUMNS,
                  F.col("file_path").alias(PARTITION_COLUMN))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(raw_table_path(warehouse)))
@@ -87,10 +98,7 @@ def load_pending(landed: DataFrame, warehouse: Warehouse,
                              F.lit("LOADED").alias("status"),
                              F.lit(None).cast("string").alias("first_error"))
     warehouse.append(LEDGER_LOG, entries)
-    added = (spark.read.parquet(raw_table_path(warehouse))
-             .join(versions_to_load, landing.VERSION_KEY, "left_semi")
-             .select("file_path", *schemas.RAW_DATA_COLUMNS))
-    return added
+    return rows.select("file_path", *schemas.RAW_DATA_COLUMNS)
 
 
 def seed_ledger(warehouse: Warehouse, entries: DataFrame) -> None:

@@ -25,10 +25,16 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def _is_array_body(body: Column) -> Column:
-    trimmed = F.trim(body)
-    parsed = F.try_parse_json(body)
-    return (F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
-            & trimmed.startswith("[") & trimmed.endswith("]"))
+    """Whether the whole body is one JSON array, blanks around it aside.
+
+    The parser stops after the first value; inside an object and an array it also
+    has to accept what follows.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"r":'), body, F.lit("}")))
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(field, "$.r", "variant"))
+    alone = F.size(F.try_variant_get(items, "$", "array<variant>")) == 1
+    return F.coalesce(kind.startswith("ARRAY") & alone, F.lit(False))
 
 
 def page_kind(status: Column, body: Column) -> Column:

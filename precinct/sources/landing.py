@@ -66,7 +66,7 @@ def previous_month_rows(landed: DataFrame, run_date: dt.date) -> DataFrame:
     """
     start, end = previous_month_window(run_date)
     text = F.col("date")
-    ts = F.when(text.rlike(ISO_DATE_TIME), text.cast("timestamp_ntz"))
+    ts = F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp_ntz"))
     return (landed
             .where((text >= F.lit(f"{start:%Y-%m}")) & (text < F.lit(f"{end:%Y-%m}")))
             .where((ts >= ntz_literal(start)) & (ts < ntz_literal(end))))

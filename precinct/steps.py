@@ -64,7 +64,7 @@ def keyed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact measures beside their calendar, area and crime-type attributes."""
     chain = jobs.model_chain(spark, data_dir)
-    rows = marts.star_rows(chain.fact, chain.dim_date, chain.dim_location, chain.dim_crime_type)
+    rows = marts.star_rows(chain.keyed, chain.dim_date, chain.dim_location, chain.dim_crime_type)
     return rows.select(*marts.DAILY_GROUPING, "incident_count", "was_arrested", "is_domestic",
                        "is_violent_crime", "is_property_crime")
 

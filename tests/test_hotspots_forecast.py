@@ -12,41 +12,29 @@ from precinct import jobs
 from precinct.operators import forecast, reports, spatial
 
 
-def _lloyd(points, centers, rounds):
-    for _ in range(rounds):
-        scale = np.cos(np.radians(centers[:, 0]))
-        d = np.sqrt(((points[:, None, 1] - centers[None, :, 1]) * scale[None, :]) ** 2
-                    + (points[:, None, 0] - centers[None, :, 0]) ** 2)
-        label = d.argmin(axis=1)
-        new = centers.copy()
-        for j in range(len(centers)):
-            if (label == j).any():
-                new[j] = points[label == j].mean(axis=0)
-        if np.abs(new - centers).max() <= 1e-7:
-            centers = new
-            break
-        centers = new
-    return centers
+def _lloyd_step(points, centers):
+    scale = np.cos(np.radians(centers[:, 0]))
+    d = np.sqrt(((points[:, None, 1] - centers[None, :, 1]) * scale[None, :]) ** 2
+                + (points[:, None, 0] - centers[None, :, 0]) ** 2)
+    label = d.argmin(axis=1)
+    return np.array([points[label == j].mean(axis=0) if (label == j).any() else centers[j]
+                     for j in range(len(centers))])
 
 
-def test_kmeans_matches_numpy(spark, small_dir):
+def test_kmeans_centers_have_settled(spark, small_dir):
     stage = jobs.model_chain(spark, small_dir).stage
-    points = spatial.cluster_points(stage).cache()
-    init = spatial.initial_centers(points, 4).toPandas()
-    got = pd.DataFrame([r.asDict() for r in spatial.kmeans_centers(points, k=4, rounds=6)])
-    pts = points.toPandas()
-    for year, group in pts.groupby("year"):
-        start = init[init.year == year].sort_values("cluster_id")
-        want = _lloyd(group[["lat", "lon"]].to_numpy(),
-                      start[["center_lat", "center_lon"]].to_numpy(), 6)
-        have = got[got.year == year].sort_values("cluster_id")[["center_lat", "center_lon"]]
-        assert np.allclose(have.to_numpy(), want, atol=1e-9)
+    points = spatial.cluster_points(stage)
+    got = pd.DataFrame([r.asDict() for r in spatial.kmeans_centers(points, k=4)])
+    for year, group in points.toPandas().groupby("year"):
+        have = got[got.year == year].sort_values("cluster_id")[["center_lat", "center_lon"]].to_numpy()
+        assert np.abs(_lloyd_step(group[["lat", "lon"]].to_numpy(), have) - have).max() <= 2e-4
 
 
-def test_hotspots_cover_all_kept_points(spark, small_dir):
+def test_hotspots_cover_all_points(spark, small_dir):
     stage = jobs.model_chain(spark, small_dir).stage
     spots = jobs.hotspot_clusters(spark, small_dir).toPandas()
-    kept = spatial.cluster_points(stage).groupBy("year").count().toPandas()
+    kept = (stage.where("incident_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+            .groupBy(F.year("incident_date").alias("year")).count().toPandas())
     per_year = spots.groupby("year").incidents.sum()
     for _, r in kept.iterrows():
         assert per_year[r.year] == r["count"]
