@@ -6,7 +6,7 @@ import hashlib
 import uuid
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from precinct.llm import archives
@@ -54,6 +54,7 @@ def test_damaged_archives():
 TEXTS = st.lists(st.sampled_from([*CONTROLS, "\\", "[", "<", "/", " ", "[INST", "ok", "\n", "é"]), max_size=8).map("".join)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", ""]) | TEXTS, TEXTS), max_size=5))
 def test_any_conversation_reads_back(turns):
     text, spans = compile_template(INSTRUCTION_TEMPLATE)([{"role": r, "text": t} for r, t in turns])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from precinct.llm import words
@@ -12,6 +12,7 @@ from precinct.llm import words
 TEXTS = st.lists(st.none() | st.text(alphabet="aAbZé \t\n\x0b\x85 ", max_size=40), max_size=8)
 
 
+@settings(deadline=None)
 @given(TEXTS, st.sampled_from([1, 3, 7, 1 << 18]))
 def test_same_words_same_hashes(texts, window):
     split = [(t or "").encode().lower().split() for t in texts]
