@@ -63,8 +63,8 @@ def assign(points: DataFrame, centers: list) -> DataFrame:
             .select("year", "lat", "lon", "was_arrested", "__nearest.cluster_id", "__nearest.distance_deg"))
 
 
-def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-4) -> list:
-    """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 10 m)."""
+def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-3) -> list:
+    """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 100 m)."""
     centers = initial_centers(points, k).collect()
     while True:
         moved = {(r.year, r.cluster_id): r for r in

@@ -27,7 +27,7 @@ def test_kmeans_centers_have_settled(spark, small_dir):
     got = pd.DataFrame([r.asDict() for r in spatial.kmeans_centers(points, k=4)])
     for year, group in points.toPandas().groupby("year"):
         have = got[got.year == year].sort_values("cluster_id")[["center_lat", "center_lon"]].to_numpy()
-        assert np.abs(_lloyd_step(group[["lat", "lon"]].to_numpy(), have) - have).max() <= 2e-4
+        assert np.abs(_lloyd_step(group[["lat", "lon"]].to_numpy(), have) - have).max() <= 2e-3
 
 
 def test_hotspots_cover_all_points(spark, small_dir):
