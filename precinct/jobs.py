@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.operators import (audit, forecast, history, ordering, profiles, quality, reports,
-                                spatial, staging)
+from precinct.operators import (areas, audit, forecast, history, ordering, profiles, quality, reports,
+                                revisions, spatial, staging)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans import extract, load, refresh
 from precinct.plans.lineage import spread
@@ -156,6 +156,11 @@ def build_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.build_durations(audit.run_audit(tables.model_run_events(spark, data_dir)))
 
 
+def dimension_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored dimension version: its rows and the keys added and removed since the one before."""
+    return audit.dimension_drift(tables.dimension_versions(spark, data_dir))
+
+
 # -- landing files and the load ledger ---------------------------------------------
 
 # Run date of the monthly jobs when none is given.
@@ -232,6 +237,29 @@ def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace("CORE", "incident_current_state", current)
 
 
+def incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value of an incident that a later version of its report changed."""
+    return revisions.incident_revisions(raw_incidents(spark, data_dir))
+
+
+def incident_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the pending landing files into the stored current incidents; one row per incident changed.
+
+    A warehouse without that table starts with the incidents of the files already loaded.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    pending = pending_file_versions(spark, data_dir).select(*landing.VERSION_KEY)
+    raw = raw_incidents(spark, data_dir)
+    table = ("CORE", "current_incidents")
+    if not warehouse.exists(*table):
+        loaded = raw.join(pending, landing.VERSION_KEY, "left_anti")
+        warehouse.replace(*table, profiles.current_versions(loaded))
+    before = warehouse.read(*table)
+    after = warehouse.replace(*table, profiles.upsert_current(
+        before, raw.join(pending, landing.VERSION_KEY, "left_semi")))
+    return revisions.merge_changes(before, after)
+
+
 def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category spellings that differ only by case or surrounding white space."""
     return profiles.category_case_variants(raw_incidents(spark, data_dir))
@@ -349,6 +377,22 @@ def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reporting_lag_profile(model_chain(spark, data_dir).stage)
 
 
+def area_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per police area and month: exact update lag quantiles beside the city's median."""
+    return areas.area_reporting_lag(model_chain(spark, data_dir).stage)
+
+
+def arrest_rate_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and district: arrests against those expected from its mix of crime types."""
+    return areas.arrest_rate_vs_expected(model_chain(spark, data_dir).mart_daily)
+
+
+def area_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts per police area with past weeks' sums and the next week's incidents."""
+    chain = model_chain(spark, data_dir)
+    return areas.area_week_features(chain.mart_daily, chain.dim_date, chain.dim_location)
+
+
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and year: rows and a HyperLogLog++ estimate of distinct case numbers."""
     return reports.approx_distinct_cases(model_chain(spark, data_dir).stage)
@@ -431,6 +475,19 @@ def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_models(spark, raw_incidents(spark, data_dir), Warehouse.fresh(spark))
 
 
+def warehouse_update(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load pending landing files into a lasting warehouse and replace its models; rows before and after.
+
+    Without ``warehouse``, a new one is first brought to the state that the load ledger describes.
+    """
+    landed = tables.landed_incidents(spark, data_dir)
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark)
+        pending = pending_file_versions(spark, data_dir).select(*landing.VERSION_KEY)
+        refresh.bring_up_to_date(landed.join(pending, landing.VERSION_KEY, "left_anti"), warehouse)
+    return refresh.bring_up_to_date(landed, warehouse)
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str,
                     run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE) -> DataFrame:
     """Extract, land, load, rebuild, check and snapshot in one run; one row per step."""

@@ -72,3 +72,55 @@ SELECT model_name, CAST(run_started_at AS DATE) AS run_date, count(*) AS builds,
        max(epoch_us(run_finished_at) - epoch_us(run_started_at)) / 1e6 AS max_seconds
 FROM a GROUP BY ALL
 """
+
+
+def dimension_drift(versions: DataFrame) -> DataFrame:
+    """Per stored dimension version: its rows, and the keys added and removed since the one before.
+
+    The builds that hold a key are compared in time order, so versions are never joined with each other.
+    """
+    build = ["model_name", "stored_at"]
+    in_time = Window.partitionBy("model_name").orderBy("stored_at")
+    builds = (versions.groupBy(*build).agg(F.count(F.lit(1)).alias("row_count"))
+              .withColumn("build", F.row_number().over(in_time))
+              .withColumn("previous_row_count", F.lag("row_count").over(in_time)))
+    keys = (versions.where(F.col("row_key").isNotNull()).select(*build, "row_key").distinct()
+            .join(builds.select(*build, "build"), build))
+    of_key = Window.partitionBy("model_name", "row_key").orderBy("build")
+    came = ~F.lag("build").over(of_key).eqNullSafe(F.col("build") - 1)
+    left = ~F.lead("build").over(of_key).eqNullSafe(F.col("build") + 1)
+    moves = keys.select("model_name", "build", came.cast("int").alias("came"), left.cast("int").alias("left"))
+    steps = moves.select("model_name", F.inline(F.array(
+        F.struct("build", F.col("came").alias("added"), F.lit(0).alias("removed")),
+        F.struct((F.col("build") + 1).alias("build"), F.lit(0).alias("added"), F.col("left").alias("removed")))))
+    drift = (steps.groupBy("model_name", "build")
+             .agg(F.sum("added").alias("added"), F.sum("removed").alias("removed")))
+    later = F.col("build") > 1
+    return (builds.join(drift, ["model_name", "build"], "left")
+            .select(*build, "row_count", "previous_row_count",
+                    F.when(later, F.coalesce("added", F.lit(0))).cast("bigint").alias("added_keys"),
+                    F.when(later, F.coalesce("removed", F.lit(0))).cast("bigint").alias("removed_keys")))
+
+
+DIMENSION_DRIFT_SQL = """
+WITH b AS (
+  SELECT model_name, stored_at, count(*) AS row_count,
+         lag(stored_at) OVER (PARTITION BY model_name ORDER BY stored_at) AS previous
+  FROM dimension_versions GROUP BY model_name, stored_at),
+k AS (SELECT DISTINCT * FROM dimension_versions WHERE row_key IS NOT NULL),
+added AS (
+  SELECT b.model_name, b.stored_at, count(*) AS n FROM b JOIN k USING (model_name, stored_at)
+  WHERE NOT EXISTS (SELECT 1 FROM k o WHERE o.model_name = b.model_name AND o.stored_at = b.previous
+                    AND o.row_key = k.row_key) GROUP BY 1, 2),
+removed AS (
+  SELECT b.model_name, b.stored_at, count(*) AS n
+  FROM b JOIN k ON k.model_name = b.model_name AND k.stored_at = b.previous
+  WHERE NOT EXISTS (SELECT 1 FROM k o WHERE o.model_name = b.model_name AND o.stored_at = b.stored_at
+                    AND o.row_key = k.row_key) GROUP BY 1, 2)
+SELECT b.model_name, b.stored_at, b.row_count, p.row_count AS previous_row_count,
+       CASE WHEN b.previous IS NOT NULL THEN coalesce(added.n, 0) END AS added_keys,
+       CASE WHEN b.previous IS NOT NULL THEN coalesce(removed.n, 0) END AS removed_keys
+FROM b LEFT JOIN b p ON p.model_name = b.model_name AND p.stored_at = b.previous
+LEFT JOIN added ON added.model_name = b.model_name AND added.stored_at = b.stored_at
+LEFT JOIN removed ON removed.model_name = b.model_name AND removed.stored_at = b.stored_at
+"""

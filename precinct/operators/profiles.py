@@ -79,8 +79,8 @@ def iucr_fbi_conflicts(stage: DataFrame) -> DataFrame:
                     (F.col("rows") / F.col("__total")).alias("share")))
 
 
-def pick_current(staged: DataFrame) -> DataFrame:
-    """One winning row per id from staged rows carrying ``file_path`` and ``file_modified_at``.
+def pick_current(staged: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """One winning row per id (or ``key``) from staged rows carrying ``file_path`` and ``file_modified_at``.
 
     Winner: greatest updated_on (NULL lowest), then file_modified_at, then
     file_path; rows still tied come from one file, and the first in
@@ -90,25 +90,29 @@ def pick_current(staged: DataFrame) -> DataFrame:
     partition; the join back to the rows is on id, where adaptive execution
     splits a skewed key.
     """
+    key = key or ["id"]
     staged = staged.where(F.col("id").isNotNull())
     rank = F.struct("updated_on", "file_modified_at", "file_path")
-    best = staged.groupBy(F.col("id").alias("__id")).agg(F.max(rank).alias("__best"))
-    candidates = staged.join(
-        best, (staged["id"] == best["__id"]) & rank.eqNullSafe(best["__best"]))
+    best = staged.groupBy(*key).agg(F.max(rank).alias("__best"))
+    candidates = staged.join(best, key).where(rank.eqNullSafe(F.col("__best")))
     out = schemas.STAGE_COLUMNS + ["file_path", "file_modified_at"]
     # Ascending with NULLs last: order each column by (is NULL, value).
     ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
                          for c in out])
-    winner = candidates.groupBy("__id").agg(F.min(ordered).alias("w"))
+    winner = candidates.groupBy(*key).agg(F.min(ordered).alias("w"))
     return winner.select(*[F.col(f"w.{c}.v").alias(c) for c in schemas.STAGE_COLUMNS],
                          F.col("w.file_path.v").alias("source_file"),
                          F.col("w.file_modified_at.v").alias("source_modified_at"))
 
 
+def current_versions(raw: DataFrame) -> DataFrame:
+    """One current row per incident id with its source file and that file's version."""
+    return pick_current(raw.select(*stage_columns(), "file_path", "file_modified_at"))
+
+
 def current_state(raw: DataFrame) -> DataFrame:
     """One current row per incident id across all loaded files, with its source file."""
-    staged = raw.select(*stage_columns(), "file_path", "file_modified_at")
-    return pick_current(staged).drop("source_modified_at")
+    return current_versions(raw).drop("source_modified_at")
 
 
 def upsert_current(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:

@@ -262,8 +262,8 @@ def lag_hours(stage: DataFrame) -> DataFrame:
             .withColumn("lag_hours", micros.cast("double") / F.lit(3_600_000_000.0)))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
-    """Per group, for each name -> q: the smallest value with >= q x rows values <= it.
+def exact_quantiles(df: DataFrame, group: str, value: str, percents: dict[str, int]) -> DataFrame:
+    """Per group, for each name -> percent: the smallest value with at least that share of rows <= it.
 
     Rows are numbered over (group, value) with the range-partitioned
     numbering, so a group holding a third of all rows is still spread over
@@ -277,12 +277,12 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float])
     offsets = sizes.select(group, "__n",
                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     targets = offsets.select(F.col(group).alias("__g"), "__off", *[
-        F.greatest(F.ceil(F.col("__n") * F.lit(q)), F.lit(1)).cast("bigint").alias(f"__t_{name}")
-        for name, q in qs.items()])
+        F.ceil(F.col("__n") * F.lit(p) / F.lit(100)).cast("bigint").alias(f"__t_{name}")
+        for name, p in percents.items()])
     joined = numbered.join(targets, F.col(group).eqNullSafe(F.col("__g")))
     rank = F.col("__place") - F.col("__off")
     return joined.groupBy(group).agg(*[
-        F.min(F.when(rank == F.col(f"__t_{name}"), F.col(value))).alias(name) for name in qs])
+        F.min(F.when(rank == F.col(f"__t_{name}"), F.col(value))).alias(name) for name in percents])
 
 
 def reporting_lag_profile(stage: DataFrame) -> DataFrame:
@@ -292,18 +292,21 @@ def reporting_lag_profile(stage: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         (_count_if(F.col("lag_hours") > 720) / F.count(F.lit(1))).alias("late_share"))
     q = exact_quantiles(lags, "year", "lag_hours",
-                        {"median_lag_hours": 0.5, "p90_lag_hours": 0.9})
+                        {"median_lag_hours": 50, "p90_lag_hours": 90})
     return stats.join(q, "year").select("year", "rows", "median_lag_hours", "p90_lag_hours",
                                         "late_share")
 
 
 # -- approximate summaries --------------------------------------------------------------
 
-def approx_distinct_cases(stage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per district and year: exact rows and a HyperLogLog++ estimate of distinct cases."""
+def approx_distinct_cases(stage: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per district and year: exact rows and a HyperLogLog estimate of distinct cases.
+
+    The sketch counts small groups exactly; its relative error is some 0.8 % beyond.
+    """
     return (stage.groupBy("police_district", F.year("incident_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("case_number", rsd).cast("double").alias("approx_cases")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("case_number", log2_buckets)).cast("double").alias("approx_cases")))
 
 
 def approx_lag_quantiles(stage: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,14 +1,13 @@
 """Spatial hotspots: k-means clusters of incident coordinates per year.
 
-Lloyd's refinement runs as Spark jobs over the points: each round attaches
-the year's current centers (k per year, broadcast by year) to every point,
-picks the nearest center with plain expressions inside the codegen stage,
-and averages the points of each cluster with a partial aggregation. Only
-the centers (k rows per year) return to the driver between rounds.
+The points are first summed up in cells of 0.001 degree (some 100 m), so the
+table that Lloyd's refinement reads in each round grows with the area covered
+and not with the incidents. A round gives each cell, with the weight of its
+points, to the year's nearest center and averages the clusters. Only the
+centers (k rows per year) return to the driver between rounds.
 
 Centers start at the k densest 0.01-degree cells of each year, so runs are
-deterministic. Far outliers (such as zero coordinates) are left out per year
-by an approximate 0.1 % to 99.9 % box on latitude and longitude.
+deterministic. Every point with a date and coordinates counts, outliers too.
 """
 
 from __future__ import annotations
@@ -31,12 +30,21 @@ def cluster_points(stage: DataFrame) -> DataFrame:
                     F.col("longitude").alias("lon"), "was_arrested"))
 
 
-def initial_centers(points: DataFrame, k: int) -> DataFrame:
+def _weighted_center() -> list[Column]:
+    return [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(f"center_{c}") for c in ("lat", "lon")]
+
+
+def point_cells(points: DataFrame) -> DataFrame:
+    """Per year and 0.001-degree cell: number and mean position of its points."""
+    return (points.groupBy("year", F.floor(F.col("lat") * 1000).alias("cy"), F.floor(F.col("lon") * 1000).alias("cx"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+            .drop("cy", "cx"))
+
+
+def initial_centers(cells: DataFrame, k: int) -> DataFrame:
     """The centers of the k densest 0.01-degree cells of each year."""
-    cells = (points.groupBy("year", F.floor(F.col("lat") * 100).alias("cy"),
-                            F.floor(F.col("lon") * 100).alias("cx"))
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("center_lat"),
-                  F.avg("lon").alias("center_lon")))
+    cells = (cells.groupBy("year", F.floor(F.col("lat") * 100).alias("cy"), F.floor(F.col("lon") * 100).alias("cx"))
+             .agg(*_weighted_center(), F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("n"), "cy", "cx"))
     return (cells.withColumn("cluster_id", rank.cast("int")).where(F.col("cluster_id") <= k)
             .select("year", "cluster_id", "center_lat", "center_lon"))
@@ -60,17 +68,16 @@ def assign(points: DataFrame, centers: list) -> DataFrame:
         _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("distance_deg"),
         c["cluster_id"].alias("cluster_id"))))
     return (points.join(per_year, "year").withColumn("__nearest", nearest)
-            .select("year", "lat", "lon", "was_arrested", "__nearest.cluster_id", "__nearest.distance_deg"))
+            .select(*points.columns, "__nearest.cluster_id", "__nearest.distance_deg"))
 
 
 def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-3) -> list:
     """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 100 m)."""
-    centers = initial_centers(points, k).collect()
+    cells = materialize(point_cells(points))
+    centers = initial_centers(cells, k).collect()
     while True:
         moved = {(r.year, r.cluster_id): r for r in
-                 assign(points, centers).groupBy("year", "cluster_id")
-                 .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"))
-                 .collect()}
+                 assign(cells, centers).groupBy("year", "cluster_id").agg(*_weighted_center()).collect()}
         updated, shift = [], 0.0
         for c in centers:
             m = moved.get((c.year, c.cluster_id))
@@ -87,8 +94,8 @@ def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-3) -
 def hotspots(stage: DataFrame, k: int = 8) -> DataFrame:
     """Per year and cluster: center, incidents, arrests and mean distance in km.
 
-    The points are checkpointed to the shared folder once, so every
-    refinement round scans four narrow columns instead of re-deriving them.
+    The points are checkpointed to the shared folder once, since both the
+    cells and the final assignment read them.
     """
     points = materialize(spread(cluster_points(stage)))
     centers = kmeans_centers(points, k)

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from precinct import schemas
-from precinct.operators import dimensions, facts, marts, staging
+from precinct.operators import audit, dimensions, facts, marts, staging
 from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 
@@ -32,7 +32,6 @@ MODEL_LAYERS = [
     ("mart_area_yearly", "MART", ["fct_events", "dim_location", "dim_date"]),
 ]
 
-AUDITED_MODELS = {"mart_daily_by_area"}
 RUN_EVENT_LOG = "model_run_events"
 
 
@@ -124,7 +123,8 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
                    only: list[str] | None = None) -> DataFrame:
     """Rebuild the models (all, or ``only`` and what they need) into ``warehouse``.
 
-    Returns one row per written model: model_name, layer and row_count.
+    Every build records its start and finish; the stored audit is derived from
+    these events. Returns one row per written model: model_name, layer and row_count.
     """
     wanted = set(only) if only else {m for m, _, _ in MODEL_LAYERS}
     needed = set(wanted)
@@ -134,6 +134,7 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     stored: dict[str, DataFrame] = {}
     builders = _builders(stored)
     failed: set[str] = set()
+    cause: Exception | None = None
     written: list[tuple[str, str, int]] = []
     for name, layer, deps in MODEL_LAYERS:
         if name not in needed:
@@ -144,18 +145,18 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
         try:
             def build(name=name):
                 return builders[name](raw)
-            if name in AUDITED_MODELS:
-                table = audited_replace(warehouse, layer, name, build)
-            else:
-                table = warehouse.replace(layer, name, build())
-        except Exception:
+            table = audited_replace(warehouse, layer, name, build)
+        except Exception as error:
             failed.add(name)
+            cause = cause or error
             continue
         stored[name] = table
         if name in wanted:
             written.append((name, layer, table.count()))
     if failed.intersection(wanted):
-        raise RuntimeError(f"models not rebuilt: {sorted(failed.intersection(wanted))}")
+        raise RuntimeError(f"models not rebuilt: {sorted(failed.intersection(wanted))}") from cause
+    events = warehouse.read_log(RUN_EVENT_LOG, schemas.RUN_EVENT_SCHEMA)
+    warehouse.replace("AUDIT", "run_audit", audit.run_audit(events))
     return spark.createDataFrame(written, "model_name string, layer string, row_count bigint")
 
 

@@ -21,7 +21,8 @@ from precinct.functions.calendar import ntz_literal, previous_month_window
 from precinct.session import fresh_dir
 from precinct.sources import api
 
-# CSV options that keep every value unchanged through a write and a read.
+# CSV options that keep every value unchanged through a write and a read. A quoted
+# empty field is empty text and a bare one is NULL.
 CSV_WRITE_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -29,6 +30,7 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+    "emptyValue": "", "nullValue": "\u0001",
 }
 
 # Concurrent month writes of a backfill.

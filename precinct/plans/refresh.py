@@ -24,13 +24,29 @@ from precinct import schemas
 from precinct.operators import history as type_history
 from precinct.operators import quality
 from precinct.plans import extract, load
-from precinct.plans.build import MODEL_LAYERS, rebuild_models
+from precinct.plans.build import MODEL_LAYERS, rebuild_models, stored_row_counts
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import landing
 
 STEP_SCHEMA = "step string, detail string, row_count bigint"
 
 
+def table_rows(warehouse: Warehouse) -> dict[str, int]:
+    """Row counts of the raw table and of every stored model."""
+    stored = {r.model_name: r.row_count for r in stored_row_counts(warehouse).collect()}
+    return {load.RAW_TABLE: load.read_raw(warehouse).count(), **{name: stored.get(name, 0) for name, _, _ in MODEL_LAYERS}}
+
+
+def bring_up_to_date(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the pending landing files and replace every model; one row per table with its rows before and after."""
+    before = table_rows(warehouse)
+    load.load_pending(landed, warehouse)
+    rebuild_models(warehouse.spark, load.read_raw(warehouse), warehouse)
+    after = table_rows(warehouse)
+    return warehouse.spark.createDataFrame([(name, before[name], after[name]) for name in after],
+                                           "table_name string, rows_before bigint, rows_after bigint")
+
+
 def monthly_refresh(spark: SparkSession, pages: DataFrame, landed: DataFrame,
                     history: DataFrame, run_date: dt.date, warehouse: Warehouse,
                     landing_dir: str) -> DataFrame:

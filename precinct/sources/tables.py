@@ -18,6 +18,7 @@ _TIMESTAMP_COLUMNS = {
     "load_ledger": ["file_modified_at", "loaded_at"],
     "model_run_events": ["event_at"],
     "crime_type_history": ["updated_at", "valid_from", "valid_to"],
+    "dimension_versions": ["stored_at"],
 }
 
 
@@ -52,3 +53,8 @@ def model_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crime_type_history").select(*schemas.HISTORY_COLUMNS)
+
+
+def dimension_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row keys of each dimension as each finished build stored them."""
+    return read_table(spark, data_dir, "dimension_versions")

@@ -51,7 +51,7 @@ def fact_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir).select(
         "id", "incident_date", "incident_year", "crime_category", "fbi_code",
         "location_description", F.lit(1).cast("int").alias("incident_count"), "was_arrested",
-        "is_domestic", "latitude", "longitude")
+        "is_domestic", "latitude", "longitude", "police_district", "community_area", "ward")
 
 
 def keyed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def _oracles() -> dict[str, str]:
                  ELSE 'LOW' END AS severity_level FROM ({stage})""",
         "fact_projection": f"""SELECT id, incident_date, incident_year, crime_category, fbi_code,
             location_description, 1 AS incident_count, was_arrested, is_domestic, latitude,
-            longitude FROM ({stage})""",
+            longitude, police_district, community_area, ward FROM ({stage})""",
         "date_bounds": f"SELECT min(incident_date) AS min_date, max(incident_date) AS max_date FROM ({stage})",
         "date_spine": f"SELECT date FROM ({cal})",
         "type_profile": f"""SELECT crime_category, fbi_code, min(crime_description) AS crime_description,

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["landed_incidents", "api_pages", "load_ledger", "model_run_events",
-          "crime_type_history"]
+          "crime_type_history", "dimension_versions"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -77,10 +77,11 @@ def test_landing_csv_round_trip_keeps_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
-def test_empty_field_reads_as_null(spark, tmp_path):
+def test_empty_text_and_null_survive_a_read_back(spark, tmp_path):
     path = str(tmp_path / "landing" / "chicago_crime_20240101.csv")
-    extract.write_landing_csv(spark.createDataFrame([("1", "")], "id string, block string"), path)
-    assert extract.read_landing_csv(spark, path, ["id", "block"]).first().block is None
+    extract.write_landing_csv(spark.createDataFrame([("1", ""), ("2", None)], "id string, block string"), path)
+    assert {r.id: r.block for r in extract.read_landing_csv(spark, path, ["id", "block"]).collect()} == {
+        "1": "", "2": None}
 
 
 def test_landing_area_aligns_headers_by_name(spark, tmp_path):
