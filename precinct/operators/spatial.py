@@ -12,6 +12,8 @@ deterministic. Every point with a date and coordinates counts, outliers too.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from precinct.plans.lineage import materialize, spread
 
 EARTH_KM_PER_DEGREE = 111.195
 
+CENTER_FIELDS = "cluster_id: int, center_lat: double, center_lon: double"
 CENTER_SCHEMA = "year int, cluster_id int, center_lat double, center_lon double"
 
 
@@ -59,15 +62,17 @@ def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Colum
 def assign(points: DataFrame, centers: list) -> DataFrame:
     """Each point with the id of its nearest center of the same year, the smaller id on ties.
 
-    ``centers`` are center rows held by the driver (k per year). They join the
-    points as one row with an array of centers per year.
+    ``centers`` are center rows held by the driver (k per year). They enter the
+    plan as one constant, so a round needs no join.
     """
-    per_year = (points.sparkSession.createDataFrame(centers, CENTER_SCHEMA).groupBy("year")
-                .agg(F.collect_list(F.struct("cluster_id", "center_lat", "center_lon")).alias("__centers")))
-    nearest = F.array_min(F.transform("__centers", lambda c: F.struct(
+    per_year: dict[str, list] = {}
+    for c in centers:
+        per_year.setdefault(str(c.year), []).append(c.asDict())
+    constant = F.from_json(F.lit(json.dumps(per_year)), f"map<string, array<struct<{CENTER_FIELDS}>>>")
+    nearest = F.array_min(F.transform(F.element_at(constant, F.col("year").cast("string")), lambda c: F.struct(
         _distance_deg(F.col("lat"), F.col("lon"), c["center_lat"], c["center_lon"]).alias("distance_deg"),
         c["cluster_id"].alias("cluster_id"))))
-    return (points.join(per_year, "year").withColumn("__nearest", nearest)
+    return (points.withColumn("__nearest", nearest)
             .select(*points.columns, "__nearest.cluster_id", "__nearest.distance_deg"))
 
 
