@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from precinct.operators import (areas, audit, forecast, history, ordering, profiles, quality, reports,
                                 revisions, spatial, staging)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
-from precinct.plans import extract, load, refresh
+from precinct.plans import daily_mart, extract, load, refresh
 from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 from precinct.session import fresh_dir
@@ -475,6 +475,12 @@ def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_models(spark, raw_incidents(spark, data_dir), Warehouse.fresh(spark))
 
 
+def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows of the file versions that the load ledger does not leave pending."""
+    pending = pending_file_versions(spark, data_dir).select(*landing.VERSION_KEY)
+    return tables.landed_incidents(spark, data_dir).join(pending, landing.VERSION_KEY, "left_anti")
+
+
 def warehouse_update(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load pending landing files into a lasting warehouse and replace its models; rows before and after.
 
@@ -483,11 +489,24 @@ def warehouse_update(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     landed = tables.landed_incidents(spark, data_dir)
     if warehouse is None:
         warehouse = Warehouse.fresh(spark)
-        pending = pending_file_versions(spark, data_dir).select(*landing.VERSION_KEY)
-        refresh.bring_up_to_date(landed.join(pending, landing.VERSION_KEY, "left_anti"), warehouse)
+        refresh.bring_up_to_date(loaded_rows(spark, data_dir), warehouse)
     return refresh.bring_up_to_date(landed, warehouse)
 
 
+def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load pending landing files and rebuild only the days of the daily mart they touch; one row per change.
+
+    Without ``warehouse``, a new one is first brought to the state that the load ledger describes.
+    """
+    landed = tables.landed_incidents(spark, data_dir)
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark)
+        load.load_pending(loaded_rows(spark, data_dir), warehouse)
+        daily_mart.refresh_daily_mart(warehouse)
+    load.load_pending(landed, warehouse)
+    return daily_mart.refresh_daily_mart(warehouse)
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str,
                     run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE) -> DataFrame:
     """Extract, land, load, rebuild, check and snapshot in one run; one row per step."""

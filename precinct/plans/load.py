@@ -45,11 +45,15 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_log(LEDGER_LOG, schemas.LEDGER_SCHEMA)
 
 
-def read_raw(warehouse: Warehouse) -> DataFrame:
+def read_raw(warehouse: Warehouse, files: list[str] | None = None) -> DataFrame:
+    """The raw table, or only its rows from the landing files named in ``files``."""
     spark = warehouse.spark
     path = raw_table_path(warehouse)
     try:
-        return spark.read.parquet(path).drop(PARTITION_COLUMN)
+        rows = spark.read.parquet(path)
+        if files is not None:
+            rows = rows.where(F.col(PARTITION_COLUMN).isin(files))
+        return rows.drop(PARTITION_COLUMN)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
