@@ -80,11 +80,13 @@ def landing_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- data checks ---------------------------------------------------------------
 
-def built_models(spark: SparkSession, data_dir: str) -> quality.BuiltModels:
-    """Rebuild all models into a fresh warehouse and read them back for checking."""
-    warehouse = Warehouse.fresh(spark)
-    rebuild_models(spark, landing.raw_rows(tables.landed_incidents(spark, data_dir)), warehouse)
-    return quality.BuiltModels(**{name: warehouse.read(layer, name)
+def built_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                 names: list[str] | None = None) -> quality.BuiltModels:
+    """The stored models of ``warehouse``; without one, those in ``names`` (or all) are built first."""
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark)
+        rebuild_models(spark, landing.raw_rows(tables.landed_incidents(spark, data_dir)), warehouse, names)
+    return quality.BuiltModels(**{name: warehouse.read(layer, name) if warehouse.exists(layer, name) else None
                                   for name, layer, _ in MODEL_LAYERS})
 
 
@@ -93,14 +95,16 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_not_null(model_chain(spark, data_dir).stage)
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Repeated values of the dimensions' keys and the fact's row key."""
-    return quality.check_unique(built_models(spark, data_dir))
+    checked = [model for model, _ in quality.UNIQUE_CHECKS]
+    return quality.check_unique(built_models(spark, data_dir, warehouse, checked))
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fact and daily-mart key values without a parent row in their dimension."""
-    return quality.check_relationships(built_models(spark, data_dir))
+    checked = [model for model, *_ in quality.RELATIONSHIP_CHECKS]
+    return quality.check_relationships(built_models(spark, data_dir, warehouse, checked))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +112,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_accepted_values(model_chain(spark, data_dir).dim_crime_type)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All thirty declared checks with their failure counts."""
-    return quality.quality_report(built_models(spark, data_dir))
+    return quality.quality_report(built_models(spark, data_dir, warehouse))
 
 
 # -- history and audit -----------------------------------------------------------
@@ -445,6 +449,8 @@ def extract_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Run date of the extract and refresh jobs when none is given.
 DEFAULT_EXTRACT_RUN_DATE = dt.date(2020, 2, 10)
+# The folder of the landing area whose months the refresh extracts.
+DEFAULT_FEED = "/landing/feed-00"
 
 
 def monthly_extract(spark: SparkSession, data_dir: str,
@@ -507,14 +513,20 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return daily_mart.refresh_daily_mart(warehouse)
 
 
-def monthly_refresh(spark: SparkSession, data_dir: str,
-                    run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE) -> DataFrame:
-    """Extract, land, load, rebuild, check and snapshot in one run; one row per step."""
+def monthly_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_EXTRACT_RUN_DATE,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Extract, land, load, rebuild, check and snapshot in one run; one row per step.
+
+    Without ``warehouse``, a new one is first given the files that the load ledger lists.
+    """
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark)
+        load.load_pending(loaded_rows(spark, data_dir), warehouse)
     return refresh.monthly_refresh(
         spark, pages=tables.api_pages(spark, data_dir),
         landed=tables.landed_incidents(spark, data_dir),
         history=tables.crime_type_history(spark, data_dir), run_date=run_date,
-        warehouse=Warehouse.fresh(spark), landing_dir=fresh_dir(spark, "landing"))
+        warehouse=warehouse, landing_dir=fresh_dir(spark, "landing"), feed=DEFAULT_FEED)
 
 
 # -- hotspots and forecast -------------------------------------------------------------------

@@ -18,8 +18,9 @@ AUDIT_COLUMNS = ["start_event_id", "model_name", "run_started_at", "status", "ru
 
 
 def run_audit(events: DataFrame) -> DataFrame:
-    later = (Window.partitionBy("model_name").orderBy("event_at", "event_id")
-             .rowsBetween(1, Window.unboundedFollowing))
+    # Newest first, so the window grows row by row instead of being summed anew for each.
+    later = (Window.partitionBy("model_name").orderBy(F.desc("event_at"), F.desc("event_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
     is_finish = F.col("event_type") == F.lit("finish")
     first_finish = F.min(F.when(is_finish, F.struct("event_at", "event_id"))).over(later)
     marked = events.select("event_id", "model_name", "event_type", "event_at",

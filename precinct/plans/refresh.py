@@ -49,13 +49,15 @@ def bring_up_to_date(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, pages: DataFrame, landed: DataFrame,
                     history: DataFrame, run_date: dt.date, warehouse: Warehouse,
-                    landing_dir: str) -> DataFrame:
+                    landing_dir: str, feed: str) -> DataFrame:
+    """Run all steps; the month extracted to ``landing_dir`` is a new version of its file in ``feed``."""
     steps: list[tuple[str, str, int]] = []
 
     extracted = extract.extract_month(spark, pages, run_date, landing_dir)
     steps.append(("extract", landing_dir, extracted.count()))
 
-    new_files = load.read_landing_area(spark, landing_dir)
+    name = F.regexp_extract("file_path", "[^/]+$", 0)
+    new_files = load.read_landing_area(spark, landing_dir).withColumn("file_path", F.concat(F.lit(f"{feed}/"), name))
     area = landed.select("file_path", "file_modified_at", *schemas.RAW_DATA_COLUMNS) \
         .unionByName(new_files)
     added = load.load_pending(area, warehouse)

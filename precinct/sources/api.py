@@ -24,33 +24,33 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY)
 
 
-def _is_array_body(body: Column) -> Column:
-    """Whether the whole body is one JSON array, blanks around it aside.
+def _elements(body: Column) -> Column:
+    """The elements of a body that is one whole JSON array, blanks around it aside; else NULL.
 
     The parser stops after the first value; inside an object and an array it also
     has to accept what follows.
     """
     field = F.try_parse_json(F.concat(F.lit('{"r":'), body, F.lit("}")))
     items = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    kind = F.schema_of_variant(F.try_variant_get(field, "$.r", "variant"))
     alone = F.size(F.try_variant_get(items, "$", "array<variant>")) == 1
-    return F.coalesce(kind.startswith("ARRAY") & alone, F.lit(False))
-
-
-def page_kind(status: Column, body: Column) -> Column:
-    """Why a page is rejected: no_response, http_error, bad_body; NULL when accepted."""
-    return (F.when(status.isNull(), F.lit("no_response"))
-            .when(status != 200, F.lit("http_error"))
-            .when(body.isNull() | ~_is_array_body(body), F.lit("bad_body")))
+    return F.when(alone, F.try_variant_get(field, "$.r", "array<variant>"))
 
 
 def classified_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``rejection`` (NULL when accepted) and ``records`` (element count)."""
-    p = distinct_pages(pages)
-    kind = page_kind(F.col("http_status"), F.col("body"))
-    count = F.size(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))
-    return p.select("*", kind.alias("rejection"),
-                    F.when(kind.isNull(), count).alias("records"))
+    """Distinct pages with ``elements``, ``records`` (their number) and ``rejection``.
+
+    A rejected page has no elements, and rejection says why: no_response, http_error
+    or bad_body. A record that repeats a key is valid JSON, so the session is
+    told to accept it; the last value counts.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = distinct_pages(pages).withColumn(
+        "elements", F.when(F.col("http_status") == 200, _elements(F.col("body"))))
+    rejection = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
+                 .when(F.col("http_status") != 200, F.lit("http_error"))
+                 .when(F.col("elements").isNull(), F.lit("bad_body")))
+    return parsed.select("*", rejection.alias("rejection"),
+                         F.when(F.col("elements").isNotNull(), F.size("elements")).alias("records"))
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
@@ -70,19 +70,25 @@ def _record_text(text_map: Column, var_map: Column) -> Column:
     return F.transform_values(text_map, value)
 
 
+def _last_values(text_map: Column, var_map: Column) -> Column:
+    """The text map with one entry for each key, the last one of a repeated key."""
+    last = F.transform(F.map_keys(var_map), lambda k: F.element_at(
+        F.filter(F.map_entries(text_map), lambda e: e["key"] == k), -1)["value"])
+    return (F.when(F.size(text_map) > F.size(var_map), F.map_from_arrays(F.map_keys(var_map), last))
+            .otherwise(text_map))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of each accepted page, with its 0-based position."""
     accepted = classified_pages(pages).where(F.col("rejection").isNull())
-    elements = F.arrays_zip(
-        F.from_json("body", "array<string>").alias("t"),
-        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").alias("v"))
+    elements = F.arrays_zip(F.from_json("body", "array<string>").alias("t"), F.col("elements").alias("v"))
     exploded = accepted.select("fetch_id", "run_id", "window_start", "page_offset",
                                F.posexplode(elements).alias("record_index", "e"))
-    text_map = F.from_json(F.col("e.t"), "map<string,string>")
-    var_map = F.try_variant_get(F.col("e.v"), "$", "map<string,variant>")
-    return exploded.select("fetch_id", "run_id", "window_start", "page_offset",
-                           F.col("record_index").cast("int").alias("record_index"),
-                           _record_text(text_map, var_map).alias("record"))
+    maps = exploded.select("*", F.from_json(F.col("e.t"), "map<string,string>").alias("texts"),
+                           F.try_variant_get(F.col("e.v"), "$", "map<string,variant>").alias("values"))
+    return maps.select("fetch_id", "run_id", "window_start", "page_offset",
+                       F.col("record_index").cast("int").alias("record_index"),
+                       _record_text(_last_values(F.col("texts"), F.col("values")), F.col("values")).alias("record"))
 
 
 def record_keys(records: DataFrame) -> list[str]:
@@ -96,45 +102,45 @@ def record_keys(records: DataFrame) -> list[str]:
 
 def flatten_records(records: DataFrame, keys: list[str] | None = None,
                     leading: list[str] | None = None) -> DataFrame:
-    """One column per key (sorted union of all keys), NULL where a record lacks it."""
-    keys = keys if keys is not None else record_keys(records)
+    """One column per key (sorted union of all keys), NULL where a record lacks it.
+
+    Without ``keys``, the records name the columns, so a table without any record fails.
+    """
+    if keys is None:
+        keys = record_keys(records)
+        if not keys:
+            raise ValueError("no records to flatten")
     leading = leading if leading is not None else ["fetch_id", "record_index"]
     return records.select(*leading, *[F.try_element_at("record", F.lit(k)).alias(k) for k in keys])
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
     """One row per run: pages, records, times, completeness and first failure."""
+    # Every page but the last is full, so a complete run has exactly one that isn't.
     p = classified_pages(pages)
-    last_offset = F.max("page_offset")
     runs = p.groupBy("run_id").agg(
         F.first("window_start").alias("window_start"),
         F.first("window_end").alias("window_end"),
         F.count(F.lit(1)).alias("pages"),
         F.countDistinct("page_offset").alias("__offsets"),
         F.min("page_offset").alias("__min_off"),
-        last_offset.alias("__max_off"),
+        F.max("page_offset").alias("__max_off"),
         F.min("page_limit").alias("__limit"),
         F.max("page_limit").alias("__limit_hi"),
         F.sum(F.coalesce(F.col("records"), F.lit(0))).cast("bigint").alias("records"),
         F.count(F.when(F.col("rejection").isNotNull(), F.lit(1))).alias("__failed"),
         F.count(F.when(F.col("page_offset") % F.col("page_limit") != 0, F.lit(1))).alias("__misaligned"),
+        F.count(F.when(F.col("records") != F.col("page_limit"), F.lit(1))).alias("__not_full"),
         F.max_by(F.col("records"), F.col("page_offset")).alias("__last_records"),
         F.min_by(F.col("rejection"), F.when(F.col("rejection").isNotNull(), F.col("page_offset")))
         .alias("__first_failure"),
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"))
-    # Pages before the last must be full.
-    last = p.groupBy("run_id").agg(F.max("page_offset").alias("__last"))
-    short_before_last = (p.join(last, "run_id")
-                         .where((F.col("page_offset") < F.col("__last"))
-                                & (F.col("records").isNull() | (F.col("records") != F.col("page_limit"))))
-                         .groupBy("run_id").agg(F.count(F.lit(1)).alias("__short")))
-    runs = runs.join(short_before_last, "run_id", "left")
     complete = ((F.col("__failed") == 0) & (F.col("__misaligned") == 0)
                 & (F.col("__limit") == F.col("__limit_hi"))
                 & (F.col("__offsets") == F.col("pages")) & (F.col("__min_off") == 0)
                 & (F.col("__max_off") == (F.col("pages") - 1) * F.col("__limit"))
-                & (F.coalesce(F.col("__short"), F.lit(0)) == 0)
+                & (F.col("__not_full") == 1)
                 & (F.col("__last_records") < F.col("__limit")))
     failure = (F.when(complete, F.lit("none"))
                .otherwise(F.coalesce(F.col("__first_failure"), F.lit("incomplete"))))

@@ -12,7 +12,7 @@ from precinct import jobs, schemas
 from precinct.plans import extract, load
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import ledger, tables
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck_rows
 
 
 def _landed_row(path, modified, **values):
@@ -132,6 +132,20 @@ def test_monthly_extract_round_trip(spark, small_dir, tmp_path):
     assert again.count() == written
 
 
+def test_monthly_refresh_replaces_the_extracted_month(spark, small_dir):
+    month = jobs.monthly_extract(spark, small_dir, dt.date(2020, 2, 10)).count()
+    _, [(others,)] = duck_rows(small_dir, """
+        SELECT count(*) FROM (
+          SELECT file_path FROM landed_incidents WHERE regexp_full_match(file_path, '.*chicago_crime_.*\\.csv')
+          QUALIFY file_modified_at = max(file_modified_at) OVER (PARTITION BY file_path))
+        WHERE file_path <> '/landing/feed-00/chicago_crime_20200101.csv'""")
+    steps = {r.step: r for r in jobs.monthly_refresh(spark, small_dir, dt.date(2020, 2, 10)).collect()}
+    assert steps["extract"].row_count == month
+    for model in ("stg_incidents", "fct_events"):
+        assert steps[f"build {model}"].row_count == others + month
+    assert steps["checks"].detail.endswith("of 30 checks failed")
+
+
 def test_monthly_extract_fails_without_complete_run(spark, small_dir, tmp_path):
     with pytest.raises(RuntimeError):
         jobs.monthly_extract(spark, small_dir, dt.date(2019, 3, 1), str(tmp_path / "landing"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.operators import history, staging
-from precinct.plans import load
+from precinct.plans import extract, load
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import api, landing
 
@@ -17,11 +16,36 @@ from precinct.sources import api, landing
 @pytest.mark.parametrize("body, accepted", [
     ('[{"a": "1"}]', True), ('\n[{"a": "1"}]\r\n', True), ("[]", True), ('[{"a":"1"}] x]', False),
     ('[{"a":"1"}][]', False), ('[{"a":"1"}', False), ('{"a": [1]}', False), ("[1], [2]", False), ("", False),
+    ('[{"a":"1", "a":"2"}]', True), (None, False),
 ])
 def test_page_bodies(spark, body, accepted):
-    kind = spark.createDataFrame([(200, body)], "status int, body string").select(
-        api.page_kind(F.col("status"), F.col("body"))).first()[0]
-    assert (kind is None) == accepted
+    assert api.rejected_pages(_page(spark, body)).isEmpty() == accepted
+
+
+def _page(spark, body):
+    """The only page of a run over January 2024."""
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    return spark.createDataFrame(
+        [(1, 1, start, end, 0, 100, end, 200, body)],
+        "fetch_id long, run_id long, window_start timestamp_ntz, window_end timestamp_ntz, page_offset long, "
+        "page_limit long, fetched_at timestamp_ntz, http_status int, body string")
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    rows = api.page_records(_page(spark, '[{"a":"1","b":true,"a":"2"},{"b":[1, {"z":1,"a":2}]}]'))
+    assert [r.record for r in rows.orderBy("record_index").collect()] == [
+        {"a": "2", "b": "True"}, {"b": '[1,{"z":1,"a":2}]'}]
+
+
+def test_an_empty_month_is_complete_and_writes_no_file(spark, tmp_path):
+    folder = tmp_path / "landing"
+    assert extract.extract_month(spark, _page(spark, "[]"), dt.date(2024, 2, 3), str(folder)).isEmpty()
+    assert not folder.exists()
+
+
+def test_pages_without_records_cannot_be_flattened(spark):
+    with pytest.raises(ValueError, match="no records"):
+        api.flatten_records(api.page_records(_page(spark, "[]")))
 
 
 def _landed(spark, rows):
