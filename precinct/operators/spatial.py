@@ -7,13 +7,17 @@ points, to the year's nearest center and averages the clusters. Only the
 centers (k rows per year) return to the driver between rounds.
 
 Centers start at the k densest 0.01-degree cells of each year, so runs are
-deterministic. Every point with a date and coordinates counts, outliers too.
+deterministic. They first settle on those coarse cells, some thousand a year for
+a city, within one task for each year; that leaves few rounds over the fine ones.
+Every point with a date and coordinates counts, outliers too.
 """
 
 from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +49,25 @@ def point_cells(points: DataFrame) -> DataFrame:
 
 
 def initial_centers(cells: DataFrame, k: int) -> DataFrame:
-    """The centers of the k densest 0.01-degree cells of each year."""
-    cells = (cells.groupBy("year", F.floor(F.col("lat") * 100).alias("cy"), F.floor(F.col("lon") * 100).alias("cx"))
-             .agg(*_weighted_center(), F.sum("n").alias("n")))
-    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("n"), "cy", "cx"))
-    return (cells.withColumn("cluster_id", rank.cast("int")).where(F.col("cluster_id") <= k)
-            .select("year", "cluster_id", "center_lat", "center_lon"))
+    """Centers that have settled on each year's 0.01-degree cells, from the k densest of them."""
+    def settle(year: pd.DataFrame) -> pd.DataFrame:
+        year = year.sort_values(["n", "cy", "cx"], ascending=[False, True, True])
+        at, n = year[["center_lat", "center_lon"]].to_numpy(), year["n"].to_numpy()
+        centers, nearest = at[:k].copy(), None
+        while True:
+            east = (at[:, None, 1] - centers[:, 1]) * np.cos(np.radians(centers[:, 0]))
+            chosen = np.hypot(at[:, None, 0] - centers[:, 0], east).argmin(axis=1)
+            if nearest is not None and (chosen == nearest).all():
+                break
+            nearest = chosen
+            for c in np.unique(chosen):
+                centers[c] = np.average(at[chosen == c], axis=0, weights=n[chosen == c])
+        return pd.DataFrame({"year": year["year"].iloc[0], "cluster_id": np.arange(1, len(centers) + 1),
+                             "center_lat": centers[:, 0], "center_lon": centers[:, 1]})
+
+    return (cells.groupBy("year", F.floor(F.col("lat") * 100).alias("cy"), F.floor(F.col("lon") * 100).alias("cx"))
+            .agg(*_weighted_center(), F.sum("n").alias("n"))
+            .groupBy("year").applyInPandas(settle, CENTER_SCHEMA))
 
 
 def _distance_deg(lat: Column, lon: Column, clat: Column, clon: Column) -> Column:
