@@ -114,14 +114,15 @@ def seed_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
 def _csv_files_with_headers(spark: SparkSession, landing_dir: str) -> dict[tuple, list[str]]:
     """CSV files below ``landing_dir`` grouped by their header row.
 
-    Only the first line of each file is read here (a landing area holds one
-    file per month and feed); the rows themselves are read by Spark.
+    Only the first line of one part of each landing file is read here, since all
+    parts share its header; the rows themselves are read by Spark.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(landing_dir)
     fs = root.getFileSystem(conf)
     groups: dict[tuple, list[str]] = {}
+    part_headers: dict[str, tuple] = {}
     files = fs.listFiles(root, True)
     while files.hasNext():
         status = files.next()
@@ -132,15 +133,20 @@ def _csv_files_with_headers(spark: SparkSession, landing_dir: str) -> dict[tuple
         if any(part.startswith(("_", ".")) for part in path.toUri().getPath().split("/")[:-1]
                if part):
             continue
-        stream = fs.open(path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            first = reader.readLine()
-        finally:
-            stream.close()
-        if first is None:
-            continue
-        header = tuple(next(csv.reader([first])))
+        folder = path.getParent().toString()
+        header = part_headers.get(folder) if name.startswith("part-") else None
+        if header is None:
+            stream = fs.open(path)
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                first = reader.readLine()
+            finally:
+                stream.close()
+            if first is None:
+                continue
+            header = tuple(next(csv.reader([first])))
+            if name.startswith("part-"):
+                part_headers[folder] = header
         groups.setdefault(header, []).append(path.toString())
     return groups
 
