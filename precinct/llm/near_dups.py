@@ -20,11 +20,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.llm.components import components
-from precinct.llm.tables import beside_texts, decided, read, stored
+from precinct.llm.tables import beside_texts, read, stored
 from precinct.llm.words import hashed_words, mix, seeded, slices
 
 #: A pair of similarity 0.8 shares no band with probability (1 - 0.8^7)^50 = 8e-6.
@@ -116,10 +116,10 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     for s in shingle_sets(batch.column(1), width)]
             keys, sizes, signatures = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(signatures, pa.binary())], ["id", "node", "n", "signature"])
+                [batch.column(0), batch.column(2), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(signatures, pa.binary())], ["id", "text_key", "node", "n", "signature"])
 
-    return docs.mapInArrow(sketch, "id long, node long, n long, signature binary")
+    return docs.mapInArrow(sketch, "id long, text_key long, node long, n long, signature binary")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -205,19 +205,17 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
             .groupBy("cluster", "pair").applyInArrow(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text.cast("binary"))
 
-    Returns one row per input row: the id column, n_shingles (set size),
-    component_id (smallest id reachable over links, itself included) and kept
-    (whether the row has that id). Null, empty and blank texts have no shingles
-    and link with nothing. Rows repeated with one id share a component and are
-    all kept or all dropped; a null id is never the smallest of others. Other
-    columns are ignored, and an empty table gives an empty result.
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's id, text_key, n (set size), component and the component's least id.
+
+    The component is a node, or null for texts without shingles.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).cast("binary").alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"),
+                       _text_key(F.col(text_col)).alias("text_key"))
     rows = stored(_sketches(docs, shingle_words), "near-rows")
     nodes = stored(rows.where("node is not null").groupBy("node")
                    .agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
@@ -258,19 +256,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("component", F.coalesce("component", "node")))
     least = (rows.where("component is not null").groupBy("component")
              .agg(F.min("id").alias("least")))
+    return rows.join(least, "component", "left").select("id", "text_key", "n", "component", "least")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per input row: the id column, n_shingles (set size),
+    component_id (smallest id reachable over links, itself included) and kept
+    (whether the row has that id). Null, empty and blank texts have no shingles
+    and link with nothing. Rows repeated with one id share a component and are
+    all kept or all dropped; a null id is never the smallest of others. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
     component_id = F.coalesce("least", "id")
-    return (rows.join(least, "component", "left")
+    return (_grouped(docs, id_col, text_col, shingle_words, percent)
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     component_id.alias("component_id"),
                     F.coalesce(F.col("id") == component_id, component_id.isNull()).alias("kept")))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
-    kept = stored(near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")), "near-kept")
-    chosen = decided(docs, kept).select(*(docs[c] for c in docs.columns))
-    # Texts only move if there are repeated ids to reduce.
-    return chosen if kept.where("rows > 1").isEmpty() else chosen.dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Different texts under one doc_id, or under none, are different documents. Texts
+    without words belong to no group; of those only rows equal in doc_id and text are reduced.
+    """
+    blank = F.col("component").isNull()
+    kept = stored(_grouped(docs, "doc_id", "text", 5, 80).where(blank | F.col("id").eqNullSafe(F.col("least")))
+                  .groupBy("component", F.when(blank, F.col("id")), F.when(blank, F.col("text_key")))
+                  .agg(F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.count("*").alias("rows"))
+                  .select("id", "text_key", "rows"), "near-kept")
+    same = docs["doc_id"].eqNullSafe(kept["id"]) & (_text_key(docs["text"]) == kept["text_key"])
+    chosen = docs.join(beside_texts(kept), same, "left_semi")
+    # Texts only move if there are repeated rows to reduce.
+    return chosen if kept.where("rows > 1").isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,16 @@ def test_stage_keeps_one_row_of_each_group(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[3]]
 
 
+def test_stage_keeps_different_texts_under_one_id(spark):
+    rows = [(None, "a b c d e f", "x"), (None, "quite another text", "x"), (None, "and a third one", "x"),
+            (None, "A b c d e f", "x"), (5, "some words here", "y"), (5, "nothing in common", "y"),
+            (5, "and a third one", "y"), (6, "", "z"), (7, "", "z")]
+    kept = near_dups.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "a b c d e f"), (0, "quite another text"), (5, "and a third one"), (5, "nothing in common"),
+        (5, "some words here"), (6, ""), (7, "")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (3, 2)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect())
