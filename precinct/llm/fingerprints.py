@@ -17,8 +17,10 @@ from pyspark.sql.types import DoubleType, StringType
 
 from precinct.llm.words import seeded
 
-#: Pieces that the block size aims at, and those beyond which it is doubled.
-PIECES, MAX_PIECES = 96, 256
+#: Pieces that the block size aims at, those below which it is halved and those beyond which it is doubled.
+PIECES, MIN_PIECES, MAX_PIECES = 96, 24, 256
+#: Times that a signature notes one and the same piece, so that repeated lines don't fill it.
+REPEATS = 3
 #: Characters in a row that two signatures must share; fewer arise by chance.
 COMMON_RUN = 4
 
@@ -43,9 +45,41 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return seven ^ (seven >> np.uint32(15))
 
 
-def _signature(data: bytes, cuts: list[int]) -> str:
-    ends = cuts if cuts and cuts[-1] == len(data) else [*cuts, len(data)]
-    return "".join(_ALPHABET[crc32(data[a:b]) & 63] for a, b in zip([0, *ends], ends))
+def _signature(data: bytes, values: np.ndarray, at: np.ndarray) -> str:
+    """One character for each piece; ``at`` has the last bytes of the pieces."""
+    if not len(at) or at[-1] != len(data) - 1:
+        at = np.append(at, len(data) - 1)
+    seen: dict[tuple[int, int], int] = {}
+    signature, start = [], 0
+    for end, value in zip((at + 1).tolist(), values[at].tolist()):
+        piece = crc32(data[start:end])
+        times = seen[piece, value] = seen.get((piece, value), 0) + 1
+        if times <= REPEATS:
+            signature.append(_ALPHABET[piece & 63])
+        start = end
+    return "".join(signature)
+
+
+def _noted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes and how often a signature notes a piece that ends in each."""
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct, np.minimum(counts, REPEATS)
+
+
+def _fitting_block(values: np.ndarray, block: int) -> int:
+    """The block size next to ``block`` that gives enough pieces and, if possible, not too many."""
+    if MIN_PIECES <= _noted(values[(values & np.uint32(block - 1)) == 0])[1].sum() <= MAX_PIECES:
+        return block
+    distinct, times = _noted(values)
+
+    def pieces(size: int) -> int:
+        return times[(distinct & np.uint32(size - 1)) == 0].sum()
+
+    while block > 1 and pieces(block) < MIN_PIECES:
+        block //= 2
+    while pieces(block) > MAX_PIECES and pieces(2 * block) >= MIN_PIECES:
+        block *= 2
+    return block
 
 
 def fingerprint_text(data: bytes | None) -> str:
@@ -56,12 +90,10 @@ def fingerprint_text(data: bytes | None) -> str:
     block = 1
     while block * PIECES < len(data):
         block *= 2
+    block = _fitting_block(values, block)
     at = np.flatnonzero((values & np.uint32(block - 1)) == 0)
-    while len(at) > MAX_PIECES:
-        at = at[(values[at] & np.uint32(block)) == 0]
-        block *= 2
     coarse = at[(values[at] & np.uint32(block)) == 0]
-    return f"{block}:{_signature(data, (at + 1).tolist())}:{_signature(data, (coarse + 1).tolist())}"
+    return f"{block}:{_signature(data, values, at)}:{_signature(data, values, coarse)}"
 
 
 def _common_length(a: str, b: str) -> int:
@@ -78,7 +110,7 @@ def _common_length(a: str, b: str) -> int:
 
 def _signature_likeness(a: str, b: str) -> float:
     if a == b:
-        return 1.0 if a else 0.0
+        return 1.0 if len(a) >= COMMON_RUN else 0.0
     runs = {a[i:i + COMMON_RUN] for i in range(len(a) - COMMON_RUN + 1)}
     if not any(b[i:i + COMMON_RUN] in runs for i in range(len(b) - COMMON_RUN + 1)):
         return 0.0

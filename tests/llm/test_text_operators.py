@@ -27,6 +27,17 @@ def test_fingerprints_follow_shared_text():
     assert len(fingerprint_text(b"a" * 100_000)) < 1000
 
 
+def test_fingerprints_of_repeated_lines():
+    rng = random.Random(6)
+    one, other = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80)) + "\n" for _ in range(2))
+    text = (one * 150).encode()
+    changed = text[:9000] + b"another word" + text[9010:]
+    assert len(fingerprint_text(text).split(":")[1]) >= 20
+    assert compare(fingerprint_text(text), fingerprint_text(changed)) > 0.8
+    assert compare(fingerprint_text(text), fingerprint_text(text[:len(text) // 2])) > 0.5
+    assert compare(fingerprint_text(text), fingerprint_text((other * 150).encode())) == 0
+
+
 def test_fingerprint_columns(spark):
     rows = spark.createDataFrame([(None,), ("",), ("short",), ("x" * 5000,)], "text string")
     found = rows.select(fingerprint(rows.text.cast("binary")).alias("f")).select("f", likeness("f", "f").alias("same"))
