@@ -4,6 +4,7 @@ Each tree gives every vector a long string of hash bits, the sides of random pla
 on, and keeps the strings as one sorted array. Vectors that share a prefix are a run of that
 array. A query descends to its longest matches in all trees and then ascends in all of them at
 once, one bit at a time, until the runs hold enough candidates, which are scored exactly.
+In a small shard that can be all of its entries.
 
 The index is dealt into shards with a forest each, and queries visit the shards in blocks.
 Equal vectors are one entry, so a vector with very many copies is scored once.
@@ -46,8 +47,13 @@ class Forest:
         weights = 1 << np.arange(BITS - 1, -1, -1)
         return np.stack([(vectors @ p > 0) @ weights for p in self.planes])
 
-    def runs(self, queries: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """First and last place of each query's run in each tree, at the level where it has enough."""
+    def runs(self, queries: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place of each query's run in each tree, at the level where it has enough.
+
+        Enough is the share of the shard and, since the trees' runs repeat entries, also one
+        run of more than k entries, or the whole shard.
+        """
+        least = min(k + 1, len(self.vectors))
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
         low, high = np.zeros_like(codes), np.full_like(codes, len(self.vectors))
         open_ = np.ones(codes.shape[1], bool)
@@ -55,14 +61,15 @@ class Forest:
             at = codes[:, open_] >> level << level
             low[:, open_] = [np.searchsorted(c, a) for c, a in zip(self.codes, at)]
             high[:, open_] = [np.searchsorted(c, a + (1 << level)) for c, a in zip(self.codes, at)]
-            open_[open_] = (high - low)[:, open_].sum(axis=0) < share * len(self.vectors)
+            held = (high - low)[:, open_]
+            open_[open_] = (held.sum(axis=0) < share * len(self.vectors)) | (held.max(axis=0) < least)
             if not open_.any():
                 break
         return low.T, high.T
 
     def search(self, queries: np.ndarray, k: int, share: float = CANDIDATE_SHARE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Entries and inner products of each query's k best candidates, best first."""
-        for query, low, high in zip(queries, *self.runs(queries, share)):
+        for query, low, high in zip(queries, *self.runs(queries, k, share)):
             found = np.zeros(len(self.vectors), bool)
             for order, a, b in zip(self.order, low, high):
                 found[order[a:b]] = True

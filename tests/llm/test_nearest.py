@@ -10,6 +10,16 @@ from precinct.llm import nearest
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    for n in (12, 50):
+        vectors = rng.standard_normal((n, 8))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA)
+        found = nearest.nearest(rows, F.col("vec_id") % 5 == 0).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {q: min(20, n - 1) for q in range(0, n, 5)}
+
+
 def test_recall_scores_and_copies(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_VECTORS", 400)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
