@@ -107,9 +107,8 @@ def _window_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return mix(np.add.reduceat(parts, at)), begins
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words' hashes in order, and len+1 offsets that part them by text."""
-    data, at = text_bytes(texts)
+def located_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of all words in the joined texts that ``at`` parts."""
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     starts = np.unique(at[:-1]) if len(at) > 1 else np.zeros(1, np.int64)
     for lo, hi in _windows(data, starts):
@@ -117,4 +116,11 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found, first = _window_words(data[lo:hi], own)
         hashes.append(found)
         begins.append(first + lo)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), at)
+    return np.concatenate(hashes), np.concatenate(begins)
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words' hashes in order, and len+1 offsets that part them by text."""
+    data, at = text_bytes(texts)
+    hashes, begins = located_words(data, at)
+    return hashes, np.searchsorted(begins, at)
