@@ -34,8 +34,8 @@ MIN_COUNT = 100
 TOP = 2000
 #: A phrase is dropped when a longer one has this share of its occurrences.
 WITHIN_PERCENT = 100
-#: Suffixes that one task sorts.
-TASK_ROWS = 1_000_000
+#: Suffixes that one task sorts, and that are written out at once.
+TASK_ROWS, BATCH_ROWS = 500_000, 20_000
 #: Bits of the table of frequent beginnings, 32 MB whatever the corpus. Beginnings that
 #: share a bit with a frequent one are sorted in vain, no more.
 TABLE_BITS = 1 << 28
@@ -58,7 +58,7 @@ class _Beginnings:
         blanks = np.flatnonzero((self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D)))
         ends = np.append(blanks, len(self.data))[np.searchsorted(blanks, self.first)]
         self.sizes = np.minimum(ends, at[self.text + 1]) - self.first
-        breaks = np.cumsum((self.data >= 0x0A) & (self.data <= 0x0D))
+        breaks = np.cumsum((self.data >= 0x0A) & (self.data <= 0x0D), dtype=np.int32)
         piece = breaks[self.first] if len(self.first) else self.first
         #: Whether the next word stands in the same piece.
         self.goes_on = np.zeros(len(piece), bool)
@@ -142,9 +142,11 @@ def _suffixes(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[
         begins, counts = np.concatenate([begins, some]), np.concatenate([counts, totals])
         lengths = np.concatenate([lengths[used[first]], np.zeros(len(some), np.int64)])
         lot = np.full(len(begins), found.words.sum(dtype=np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column(0).take(pa.array(found.text[begins])), _suffix_texts(found, begins, lengths),
-             pa.array(counts.astype(np.int64)), pa.array(lot)], ["lang", "suffix", "n", "lot"])
+        for k in range(0, len(begins), BATCH_ROWS):
+            own = slice(k, k + BATCH_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(found.text[begins[own]])), _suffix_texts(found, begins[own], lengths[own]),
+                 pa.array(counts[own].astype(np.int64)), pa.array(lot[own])], ["lang", "suffix", "n", "lot"])
 
 
 def _runs(words: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
