@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.operators import (areas, audit, forecast, history, ordering, profiles, quality, reports,
-                                revisions, spatial, staging)
+from precinct.operators import (areas, as_of, audit, change_points, forecast, history, near_repeats as repeats,
+                                ordering, profiles, quality, reports, revisions, spatial, spelling, staging, summaries)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
 from precinct.plans import daily_mart, extract, load, refresh
 from precinct.plans.lineage import spread
@@ -150,6 +150,11 @@ def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changes(tables.crime_type_history(spark, data_dir))
 
 
+def incident_type_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with the crime-type version valid when it happened."""
+    return as_of.type_as_of(model_chain(spark, data_dir).stage, tables.crime_type_history(spark, data_dir))
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per build start, SUCCESS once a later finish of its model exists."""
     return audit.run_audit(tables.model_run_events(spark, data_dir))
@@ -274,6 +279,11 @@ def iucr_fbi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.iucr_fbi_conflicts(model_chain(spark, data_dir).stage)
 
 
+def misspelt_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of blocks and place types that differ by one letter from a more common one."""
+    return spelling.misspelt_words(raw_incidents(spark, data_dir))
+
+
 # -- reports -----------------------------------------------------------------------
 
 # Parameters of the parameterised reports when none are given.
@@ -545,3 +555,30 @@ def daily_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 28)
     series = reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
     end = chain.dim_date.select(F.max("date")).scalar()
     return forecast.forecast(series, end, horizon)
+
+
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current incident: others of its category within 200 m and 14 days."""
+    return repeats.near_repeats(profiles.current_state(raw_incidents(spark, data_dir)))
+
+
+def district_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of even incident level per district, with the change at each."""
+    return change_points.district_change_points(rolling_28_day_district(spark, data_dir))
+
+
+# The range summarised when none is given.
+DEFAULT_RANGE = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+
+
+def date_range_summary(spark: SparkSession, data_dir: str, from_date: dt.date = DEFAULT_RANGE[0],
+                       to_date: dt.date = DEFAULT_RANGE[1], warehouse: Warehouse | None = None) -> DataFrame:
+    """Incidents, distinct cases and reporting lag per district over a date range, both ends included.
+
+    The answer is merged from daily summaries. A warehouse that holds them is all it reads.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    table = ("MART", "daily_summaries")
+    if not warehouse.exists(*table):
+        warehouse.replace(*table, summaries.daily_summaries(model_chain(spark, data_dir).stage))
+    return summaries.range_summary(warehouse.read(*table), from_date, to_date)
