@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from precinct.operators import (areas, as_of, audit, change_points, forecast, history, near_repeats as repeats,
                                 ordering, profiles, quality, reports, revisions, spatial, spelling, staging, summaries)
-from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models
+from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models, recorded_checks, store_audit
 from precinct.plans import daily_mart, extract, load, refresh
+from precinct.plans.current_incidents import CurrentIncidents
 from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 from precinct.session import fresh_dir
@@ -29,6 +30,21 @@ def model_chain(spark: SparkSession, data_dir: str) -> ModelChain:
     return ModelChain(landing.raw_rows(tables.landed_incidents(spark, data_dir)))
 
 
+def stored_chain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> ModelChain:
+    """The models over a stored STAGE table, which is written first where ``warehouse`` has none.
+
+    Marts that it holds are read as they are. For results that read staging rows several times, such as marts with their dimensions.
+    """
+    chain = model_chain(spark, data_dir)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    table = ("STAGE", "stg_incidents")
+    chain.stage = warehouse.read(*table) if warehouse.exists(*table) else warehouse.replace(*table, spread(chain.stage))
+    for name, stored in (("mart_daily", "mart_daily_by_area"), ("mart_yearly", "mart_area_yearly")):
+        if warehouse.exists("MART", stored):
+            setattr(chain, name, warehouse.read("MART", stored))
+    return chain
+
+
 # -- models ------------------------------------------------------------------
 
 def stg_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +75,18 @@ def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_daily_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, built between audit events and stored as a MART table."""
-    chain = model_chain(spark, data_dir)
-    return audited_replace(Warehouse.fresh(spark), "MART", "mart_daily_by_area",
-                           lambda: chain.mart_daily)
+    warehouse = Warehouse.fresh(spark)
+    chain = stored_chain(spark, data_dir, warehouse)
+    mart = audited_replace(warehouse, "MART", "mart_daily_by_area", lambda: chain.mart_daily)
+    store_audit(warehouse)
+    return mart
 
 
 def mart_area_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly incidents, arrests and domestic counts and rates per police area, stored as a MART table."""
-    chain = model_chain(spark, data_dir)
-    return Warehouse.fresh(spark).replace("MART", "mart_area_yearly", chain.mart_yearly)
+    warehouse = Warehouse.fresh(spark)
+    chain = stored_chain(spark, data_dir, warehouse)
+    return warehouse.replace("MART", "mart_area_yearly", chain.mart_yearly)
 
 
 # -- landing -----------------------------------------------------------------
@@ -113,8 +132,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """All thirty declared checks with their failure counts."""
-    return quality.quality_report(built_models(spark, data_dir, warehouse))
+    """All thirty declared checks with their failure counts.
+
+    Missing and unaccepted values were counted while the models were written.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    if not warehouse.exists("MART", "mart_area_yearly"):
+        rebuild_models(spark, raw_incidents(spark, data_dir), warehouse)
+    return quality.quality_report(built_models(spark, data_dir, warehouse), recorded_checks(warehouse))
 
 
 # -- history and audit -----------------------------------------------------------
@@ -240,10 +265,11 @@ def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.duplicate_ids(raw_incidents(spark, data_dir))
 
 
-def incident_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per incident id, stored as the CORE current-state table."""
-    current = profiles.current_state(raw_incidents(spark, data_dir))
-    return Warehouse.fresh(spark).replace("CORE", "incident_current_state", current)
+def incident_current_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Current row per incident id, after merging the files that the stored table doesn't reflect yet."""
+    current = CurrentIncidents(warehouse or Warehouse.fresh(spark))
+    current.merge(current.new_files(raw_incidents(spark, data_dir)))
+    return current.read().drop("source_modified_at")
 
 
 def incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +282,12 @@ def incident_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
     A warehouse without that table starts with the incidents of the files already loaded.
     """
-    warehouse = warehouse or Warehouse.fresh(spark)
+    current = CurrentIncidents(warehouse or Warehouse.fresh(spark))
     pending = pending_file_versions(spark, data_dir).select(*landing.VERSION_KEY)
     raw = raw_incidents(spark, data_dir)
-    table = ("CORE", "current_incidents")
-    if not warehouse.exists(*table):
-        loaded = raw.join(pending, landing.VERSION_KEY, "left_anti")
-        warehouse.replace(*table, profiles.current_versions(loaded))
-    before = warehouse.read(*table)
-    after = warehouse.replace(*table, profiles.upsert_current(
-        before, raw.join(pending, landing.VERSION_KEY, "left_semi")))
-    return revisions.merge_changes(before, after)
+    current.merge(current.new_files(raw.join(pending, landing.VERSION_KEY, "left_anti")))
+    return revisions.merge_changes(
+        *current.merge(current.new_files(raw.join(pending, landing.VERSION_KEY, "left_semi"))))
 
 
 def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,28 +325,28 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days on which a police district recorded no incident."""
-    chain = model_chain(spark, data_dir)
+    chain = stored_chain(spark, data_dir)
     return reports.calendar_gaps_by_district(chain.keyed, chain.dim_date, chain.dim_location)
 
 
 def area_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and year: incidents and arrest rate beside the previous year's."""
-    return reports.area_year_over_year(model_chain(spark, data_dir).mart_yearly)
+    return reports.area_year_over_year(stored_chain(spark, data_dir).mart_yearly)
 
 
 def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly incidents per district with the change from the month before."""
-    return reports.month_over_month_district(model_chain(spark, data_dir).mart_daily)
+    return reports.month_over_month_district(stored_chain(spark, data_dir).mart_daily)
 
 
 def category_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly incidents per category with the change ratio from the year before."""
-    return reports.category_yoy_change(model_chain(spark, data_dir).mart_daily)
+    return reports.category_yoy_change(stored_chain(spark, data_dir).mart_daily)
 
 
 def domestic_share_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and domestic share per place type."""
-    return reports.domestic_share_by_place(model_chain(spark, data_dir).keyed)
+    return reports.domestic_share_by_place(stored_chain(spark, data_dir).keyed)
 
 
 def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,31 +354,34 @@ def beat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.beat_ranking(model_chain(spark, data_dir).stage)
 
 
-def daily_trend(spark: SparkSession, data_dir: str, by: str = DEFAULT_TREND_BY) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: str, by: str = DEFAULT_TREND_BY,
+                warehouse: Warehouse | None = None) -> DataFrame:
     """Daily incident totals per district or per category."""
-    return reports.daily_trend(model_chain(spark, data_dir).mart_daily, by)
+    return reports.daily_trend(stored_chain(spark, data_dir, warehouse).mart_daily, by)
 
 
-def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKING_K) -> DataFrame:
+def district_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_RANKING_K,
+                     warehouse: Warehouse | None = None) -> DataFrame:
     """The top ``k`` districts by incidents with the arrest rate from summed counts."""
-    return reports.district_ranking(model_chain(spark, data_dir).mart_yearly, k)
+    return reports.district_ranking(stored_chain(spark, data_dir, warehouse).mart_yearly, k)
 
 
 def incident_map_points(spark: SparkSession, data_dir: str, year: int = DEFAULT_MAP_YEAR,
-                        category: str = DEFAULT_MAP_CATEGORY) -> DataFrame:
+                        category: str = DEFAULT_MAP_CATEGORY,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """Coordinates of the incidents of one year and category."""
-    return reports.incident_map_points(model_chain(spark, data_dir).keyed, year, category)
+    return reports.incident_map_points(stored_chain(spark, data_dir, warehouse).keyed, year, category)
 
 
 def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents, arrests and arrest rate per year and category."""
-    chain = model_chain(spark, data_dir)
+    chain = stored_chain(spark, data_dir)
     return reports.arrest_rate_by_category_year(chain.keyed, chain.dim_date)
 
 
 def violent_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly city-wide totals with the violent share."""
-    return reports.violent_share_monthly(model_chain(spark, data_dir).mart_daily)
+    return reports.violent_share_monthly(stored_chain(spark, data_dir).mart_daily)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,18 +391,18 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_28_day_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense daily series per district with a trailing 28-day sum."""
-    chain = model_chain(spark, data_dir)
+    chain = stored_chain(spark, data_dir)
     return reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
 
 
 def top_areas_per_year(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_AREAS_K) -> DataFrame:
     """The ``k`` busiest police areas of each year, ties kept."""
-    return reports.top_areas_per_year(model_chain(spark, data_dir).mart_yearly, k)
+    return reports.top_areas_per_year(stored_chain(spark, data_dir).mart_yearly, k)
 
 
 def severity_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per district split by severity level."""
-    return reports.severity_mix_by_district(model_chain(spark, data_dir).mart_daily)
+    return reports.severity_mix_by_district(stored_chain(spark, data_dir).mart_daily)
 
 
 def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,12 +422,12 @@ def area_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrest_rate_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and district: arrests against those expected from its mix of crime types."""
-    return areas.arrest_rate_vs_expected(model_chain(spark, data_dir).mart_daily)
+    return areas.arrest_rate_vs_expected(stored_chain(spark, data_dir).mart_daily)
 
 
 def area_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts per police area with past weeks' sums and the next week's incidents."""
-    chain = model_chain(spark, data_dir)
+    chain = stored_chain(spark, data_dir)
     return areas.area_week_features(chain.mart_daily, chain.dim_date, chain.dim_location)
 
 
@@ -551,7 +575,7 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_HOTSPO
 
 def daily_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Next ``horizon`` days per district, learned up to the last calendar day."""
-    chain = model_chain(spark, data_dir)
+    chain = stored_chain(spark, data_dir)
     series = reports.rolling_28_day_district(chain.mart_daily, chain.dim_date)
     end = chain.dim_date.select(F.max("date")).scalar()
     return forecast.forecast(series, end, horizon)

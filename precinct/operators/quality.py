@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct.functions.classify import SEVERITY_LEVELS
@@ -118,13 +118,31 @@ def check_accepted_values(dim_crime_type: DataFrame, column: str = "severity_lev
             .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def quality_report(models: BuiltModels) -> DataFrame:
+def counted_on_write(model: str) -> dict[tuple[str, str], Column]:
+    """Failures of a model's not-null and accepted-value checks, as sums over its rows by (column, check)."""
+    checks = {(c, "not_null"): F.count(F.when(F.col(c).isNull(), F.lit(1))) for c in NOT_NULL_CHECKS[model]}
+    checked, column, accepted = ACCEPTED_VALUES_CHECK
+    if model == checked:
+        others = F.collect_set(F.when(~F.col(column).isin(accepted), F.col(column)))
+        checks[column, "accepted_values"] = F.size(others).cast("bigint")
+    return checks
+
+
+def quality_report(models: BuiltModels, counted: dict[tuple[str, str, str], int] | None = None) -> DataFrame:
     """One row per declared check: model, column, check, failures and passed.
 
-    Not-null checks of one model share a single aggregation pass.
+    ``counted`` holds failures by (model, column, check) that are known already. The other
+    not-null checks of one model share a single aggregation pass.
     """
+    counted = counted or {}
     parts: list[DataFrame] = []
+    if counted:
+        parts.append(models.stg_incidents.sparkSession.createDataFrame(
+            [(*check, failures) for check, failures in counted.items()],
+            "model_name string, column_name string, check_name string, failures bigint"))
     for model, columns in NOT_NULL_CHECKS.items():
+        if (model, columns[0], "not_null") in counted:
+            continue
         counts = models.get(model).agg(*[
             F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns])
         stacked = counts.select(F.explode(F.array(*[
@@ -138,10 +156,11 @@ def quality_report(models: BuiltModels) -> DataFrame:
                      .select(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
                              F.lit("unique").alias("check_name"), "failures"))
     model, column, accepted = ACCEPTED_VALUES_CHECK
-    parts.append(check_accepted_values(models.get(model), column, accepted)
-                 .agg(F.count(F.lit(1)).alias("failures"))
-                 .select(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
-                         F.lit("accepted_values").alias("check_name"), "failures"))
+    if (model, column, "accepted_values") not in counted:
+        parts.append(check_accepted_values(models.get(model), column, accepted)
+                     .agg(F.count(F.lit(1)).alias("failures"))
+                     .select(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
+                             F.lit("accepted_values").alias("check_name"), "failures"))
     for cm, cc, pm, pc in RELATIONSHIP_CHECKS:
         parts.append(orphan_keys(models.get(cm), cc, models.get(pm), pc)
                      .agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("failures"))

@@ -15,10 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from precinct import schemas
-from precinct.operators import audit, dimensions, facts, marts, staging
+from precinct.operators import audit, dimensions, facts, marts, quality, staging
 from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
 
@@ -87,7 +87,35 @@ def record_run_event(warehouse: Warehouse, model_name: str, event_type: str,
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     event_id = int(at.timestamp() * 1_000_000)
     row = spark.createDataFrame([(event_id, model_name, event_type, at)], schemas.RUN_EVENT_SCHEMA)
-    warehouse.append(RUN_EVENT_LOG, row)
+    warehouse.append(RUN_EVENT_LOG, row.coalesce(1))
+
+
+def store_audit(warehouse: Warehouse) -> DataFrame:
+    """Derive the audit table from the recorded starts and finishes."""
+    events = warehouse.read_log(RUN_EVENT_LOG, schemas.RUN_EVENT_SCHEMA)
+    return warehouse.replace("AUDIT", "run_audit", audit.run_audit(events))
+
+
+def recorded_checks(warehouse: Warehouse) -> dict[tuple[str, str, str], int]:
+    """Failures by (model, column, check), counted while the current versions of the models were written."""
+    if not warehouse.exists("AUDIT", "model_checks"):
+        return {}
+    current = {name: warehouse.current_path(layer, name) for name, layer, _ in MODEL_LAYERS}
+    return {(r.model_name, r.column_name, r.check_name): r.failures
+            for r in warehouse.read("AUDIT", "model_checks").collect()
+            if (current[r.model_name] or "").endswith(f"/{r.version}")}
+
+
+def _observed_replace(warehouse: Warehouse, layer: str, name: str, build,
+                      failures: list[tuple[str, str, str, str, int]]) -> DataFrame:
+    """``audited_replace``, adding to ``failures`` what the model's checks count on the way."""
+    seen = Observation()
+    checks = quality.counted_on_write(name)
+    stored = audited_replace(warehouse, layer, name, lambda: build().observe(
+        seen, *[count.alias(f"{check}:{column}") for (column, check), count in checks.items()]))
+    version = warehouse.current_path(layer, name).rsplit("/", 1)[1]
+    failures += [(name, version, column, check, seen.get[f"{check}:{column}"]) for column, check in checks]
+    return stored
 
 
 def audited_replace(warehouse: Warehouse, layer: str, name: str, build) -> DataFrame:
@@ -136,6 +164,7 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     failed: set[str] = set()
     cause: Exception | None = None
     written: list[tuple[str, str, int]] = []
+    failures: list[tuple[str, str, str, str, int]] = []
     for name, layer, deps in MODEL_LAYERS:
         if name not in needed:
             continue
@@ -145,7 +174,7 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
         try:
             def build(name=name):
                 return builders[name](raw)
-            table = audited_replace(warehouse, layer, name, build)
+            table = _observed_replace(warehouse, layer, name, build, failures)
         except Exception as error:
             failed.add(name)
             cause = cause or error
@@ -155,8 +184,8 @@ def rebuild_models(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
             written.append((name, layer, table.count()))
     if failed.intersection(wanted):
         raise RuntimeError(f"models not rebuilt: {sorted(failed.intersection(wanted))}") from cause
-    events = warehouse.read_log(RUN_EVENT_LOG, schemas.RUN_EVENT_SCHEMA)
-    warehouse.replace("AUDIT", "run_audit", audit.run_audit(events))
+    store_audit(warehouse)
+    warehouse.replace("AUDIT", "model_checks", spark.createDataFrame(failures, schemas.MODEL_CHECK_SCHEMA).coalesce(1))
     return spark.createDataFrame(written, "model_name string, layer string, row_count bigint")
 
 

@@ -42,12 +42,13 @@ class Warehouse:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders directly below ``path``."""
+        p, fs = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
     def _complete_versions(self, table_dir: str) -> list[str]:
-        p, fs = self._fs(table_dir)
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v=")
+        return sorted(n for n in self.subfolders(table_dir) if n.startswith("v=")
                       and self._exists(f"{table_dir}/{n}/_SUCCESS"))
 
     # -- tables ------------------------------------------------------------

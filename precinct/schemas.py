@@ -70,6 +70,16 @@ AREA_COLUMNS = ["police_district", "community_area", "ward"]
 TRACKED_TYPE_COLUMNS = ["crime_description", "severity_level", "is_violent_crime",
                         "is_property_crime"]
 
+# The stored current incidents: staging columns, the file each row came from and its version.
+CURRENT_SCHEMA = (
+    "id string, case_number string, incident_timestamp timestamp_ntz, incident_date date, incident_year bigint, "
+    "crime_category string, crime_description string, location_description string, was_arrested boolean, "
+    "is_domestic boolean, police_district bigint, ward bigint, community_area bigint, latitude double, "
+    "longitude double, updated_on timestamp_ntz, beat bigint, iucr string, fbi_code string, x_coordinate bigint, "
+    "y_coordinate bigint, source_file string, source_modified_at timestamp_ntz")
+
+MODEL_CHECK_SCHEMA = "model_name string, version string, column_name string, check_name string, failures bigint"
+
 LEDGER_SCHEMA = ("file_path string, file_modified_at timestamp_ntz, loaded_at timestamp_ntz, "
                  "row_count bigint, status string, first_error string")
 
