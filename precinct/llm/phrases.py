@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from precinct.llm.tables import read, stored
-from precinct.llm.words import SLICE_BYTES, located_words, mix, seeded, text_bytes
+from precinct.llm.words import located_words, mix, seeded, text_bytes
 
 #: Longest phrase, in words.
 MAX_WORDS = 5
@@ -35,7 +35,9 @@ TOP = 2000
 #: A phrase is dropped when a longer one has this share of its occurrences.
 WITHIN_PERCENT = 100
 #: Suffixes that one task sorts, and that are written out at once.
-TASK_ROWS, BATCH_ROWS = 500_000, 20_000
+TASK_ROWS, BATCH_ROWS = 200_000, 20_000
+#: Text bytes whose suffixes one task holds at once, unless a single text is longer.
+HELD_BYTES = 2 << 20
 #: Bits of the table of frequent beginnings, 32 MB whatever the corpus. Beginnings that
 #: share a bit with a frequent one are sorted in vain, no more.
 TABLE_BITS = 1 << 28
@@ -70,13 +72,13 @@ class _Beginnings:
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Beginnings, pa.RecordBatch]]:
-    """Batches of (language, language key, text), SLICE_BYTES of text or one text at a time."""
+    """Batches of (language, language key, text), HELD_BYTES of text or one text at a time."""
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(2))[1]))
         lo = 0
         while lo < len(batch):
             done = sizes[lo - 1] if lo else 0
-            hi = max(lo + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
+            hi = max(lo + 1, int(np.searchsorted(sizes, done + HELD_BYTES, side="right")))
             part = batch.slice(lo, hi - lo)
             keys = part.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             yield _Beginnings(part.column(2), keys), part
