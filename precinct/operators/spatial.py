@@ -1,6 +1,6 @@
 """Spatial hotspots: k-means clusters of incident coordinates per year.
 
-The points are first summed up in cells of 0.001 degree (some 100 m), so the
+The points are first summed up in cells of 0.001 degree (some 10 m), so the
 table that Lloyd's refinement reads in each round grows with the area covered
 and not with the incidents. A round gives each cell, with the weight of its
 points, to the year's nearest center and averages the clusters. Only the
@@ -93,8 +93,8 @@ def assign(points: DataFrame, centers: list) -> DataFrame:
             .select(*points.columns, "__nearest.cluster_id", "__nearest.distance_deg"))
 
 
-def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-3) -> list:
-    """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 100 m)."""
+def kmeans_centers(points: DataFrame, k: int = 8, tolerance_deg: float = 1e-4) -> list:
+    """Refine the initial centers until none moves by more than ``tolerance_deg`` (some 10 m)."""
     cells = materialize(point_cells(points))
     centers = initial_centers(cells, k).collect()
     while True:

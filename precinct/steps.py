@@ -8,6 +8,8 @@ isolation with the data it sees inside the build.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,13 +153,18 @@ def date_shift(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.date_sub(F.add_months("month_start", 1), 1).alias("month_end"))
 
 
-def monthly_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows of last month written as a landing CSV file and read back."""
-    rows = landing.previous_month_rows(tables.landed_incidents(spark, data_dir),
-                                       jobs.DEFAULT_RUN_DATE)
-    start, _ = calendar.previous_month_window(jobs.DEFAULT_RUN_DATE)
-    path = f"{fresh_dir(spark, 'landing')}/{extract.landing_file_name(start)}"
+def monthly_csv_export(spark: SparkSession, data_dir: str, run_date: dt.date = jobs.DEFAULT_RUN_DATE,
+                       landing_dir: str | None = None) -> DataFrame:
+    """The landed rows of the month before ``run_date`` as a landing CSV file, read back.
+
+    A month without rows writes no file.
+    """
+    rows = landing.previous_month_rows(tables.landed_incidents(spark, data_dir), run_date)
+    start, _ = calendar.previous_month_window(run_date)
+    path = f"{landing_dir or fresh_dir(spark, 'landing')}/{extract.landing_file_name(start)}"
     data = rows.select(*schemas.RAW_DATA_COLUMNS)
+    if data.isEmpty():
+        return data.limit(0)
     extract.write_landing_csv(data, path)
     return extract.read_landing_csv(spark, path, schemas.RAW_DATA_COLUMNS)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from precinct import jobs
+import datetime as dt
+
+from precinct import jobs, steps
 from precinct.operators import profiles, quality
 from precinct.plans.build import recorded_checks, rebuild_models
 from precinct.plans.current_incidents import CurrentIncidents
@@ -54,3 +56,10 @@ def test_daily_mart_leaves_a_finished_audit_row(spark, small_dir, monkeypatch):
     jobs.mart_daily_by_area(spark, small_dir)
     (row,) = warehouse.read("AUDIT", "run_audit").collect()
     assert (row.model_name, row.status) == ("mart_daily_by_area", "SUCCESS")
+
+
+def test_export_writes_months_with_rows_only(spark, small_dir, tmp_path):
+    assert steps.monthly_csv_export(spark, small_dir, dt.date(2031, 5, 1), str(tmp_path)).isEmpty()
+    assert not any(tmp_path.iterdir())
+    assert steps.monthly_csv_export(spark, small_dir, dt.date(2024, 5, 1), str(tmp_path)).count() > 0
+    assert [f.name for f in tmp_path.iterdir()] == ["chicago_crime_20240401.csv"]
