@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.llm.tables import decided, read, stored
+from precinct.llm.tables import decided, read, row_key, stored
 from precinct.llm.words import text_bytes
 
 #: The answer for texts that resemble no known language.
@@ -78,14 +78,16 @@ class TextModel:
         return total * (FULL_EVIDENCE / np.maximum(n, FULL_EVIDENCE))[:, None]
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
+def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
         sample_rows: int = 2000) -> TextModel:
-    """Fit a text model on at most ``sample_rows`` rows, chosen by the hash of their id.
+    """Fit a text model on at most ``sample_rows`` different texts, chosen by their hash.
 
     Rows without text or language are left out; without any row no language is known.
     """
-    rows = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).distinct()
+    rows = (labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
+            .select(F.col(language_col).alias("language"), F.col(text_col).cast("binary").alias("text"),
+                    F.xxhash64(text_col, language_col).alias("row")))
+    sample = rows.select("row").distinct().orderBy("row").limit(sample_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -100,8 +102,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
             yield pa.RecordBatch.from_pydict({"language": [language] * len(codes), "code": codes.astype(np.int32),
                                               "n": found[codes].astype(np.int64)})
 
-    found = (rows.join(F.broadcast(sample), id_col, "left_semi")
-             .select(language_col, F.col(text_col).cast("binary"))
+    found = (rows.join(F.broadcast(sample), "row", "left_semi").dropDuplicates(["row"]).select("language", "text")
              .mapInArrow(count, "language string, code int, n long")
              .groupBy("language", "code").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(found["language"].unique())
@@ -164,7 +165,7 @@ def identified(rows: DataFrame, model: TextModel, id_col: str = "id") -> DataFra
     priors, corpus = _smoothed(seen, len(names))
     priors = stored(priors, "language-priors")
 
-    def fuse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def trusted(column: pd.Series, trust: float) -> np.ndarray:
             """Log likelihood of a stated language; silence and unknown names say nothing."""
             hit = column.to_numpy(object)[:, None] == np.array(names[:-1], object)[None, :]
@@ -172,9 +173,10 @@ def identified(rows: DataFrame, model: TextModel, id_col: str = "id") -> DataFra
             stated = np.where(hit, np.log(trust), np.log(rest))
             return np.column_stack([np.where(hit.any(axis=1, keepdims=True), stated, 0.0), np.zeros(len(column))])
 
-        for rows in batches:
-            if rows.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
+            rows = batch.select(["declared", "host", "evidence", "prior"]).to_pandas()
             evidence = np.stack(rows["evidence"].to_numpy())
             prior = np.stack([corpus if p is None else p for p in rows["prior"]])
             suffix = rows["host"].str.rsplit(".", n=1).str[-1].map(SUFFIX_LANGUAGES)
@@ -186,14 +188,14 @@ def identified(rows: DataFrame, model: TextModel, id_col: str = "id") -> DataFra
             total[~strange, -1] = -np.inf
             chosen = np.where(strange, len(names) - 1, total.argmax(axis=1))
             by_text = np.where(blank, len(names) - 1, evidence.argmax(axis=1))
-            yield pd.DataFrame({
-                "id": rows["id"], "language": np.array(names)[chosen],
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "language": np.array(names)[chosen],
                 "probability": _softmax(total)[np.arange(len(rows)), chosen],
-                "text_language": np.array(names)[by_text], "declared": rows["declared"], "host": rows["host"]})
+                "text_language": np.array(names)[by_text], "declared": batch["declared"], "host": batch["host"]})
 
     return (seen.join(priors, "host", "left").select("id", "declared", "host", "evidence", "prior")
-            .mapInPandas(fuse, f"id {kind}, language string, probability double, text_language string, "
-                               "declared string, host string").withColumnRenamed("id", id_col))
+            .mapInArrow(fuse, f"id {kind}, language string, probability double, text_language string, "
+                              "declared string, host string").withColumnRenamed("id", id_col))
 
 
 def page_text(html: str) -> Column:
@@ -215,11 +217,13 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """Keep the documents in a known language and state it in ``lang``.
 
     The declared language is ``lang`` and the source takes the place of the host; both
-    also train the text model. Rows that share a doc_id are judged once.
+    also train the text model. Every row is judged by its own text, also without a doc_id or
+    under one that other rows have. Null and blank texts stay if they declare a known
+    language. An empty table gives an empty one.
     """
-    found = identified(docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host")),
-                       fit(docs), "doc_id")
-    known = (found.where(F.col("language") != UNKNOWN).groupBy("doc_id")
+    found = identified(docs.select(row_key(docs).alias("row"), "text", F.col("lang").alias("declared"),
+                                   F.col("source").alias("host")), fit(docs), "row")
+    known = (found.where(F.col("language") != UNKNOWN).groupBy("row")
              .agg(F.min("language").alias("identified_language")))
     return decided(docs, known).select(
-        *(F.col("identified_language").alias(c) if c == "lang" else docs[c] for c in docs.columns))
+        *(F.col("identified_language" if c == "lang" else f"doc.`{c}`").alias(c) for c in docs.columns))

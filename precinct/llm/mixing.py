@@ -15,11 +15,11 @@ import zlib
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.llm.tables import decided, read, stored, word_count
+from precinct.llm.tables import decided, read, row_key, stored, word_count
 from precinct.operators.ordering import with_row_number
 
 #: Documents that one task settles together.
@@ -77,47 +77,43 @@ def settle(size: np.ndarray, share: np.ndarray, rng: np.random.Generator) -> np.
 
 
 def _settle_block(seed: int, last: bool):
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # Rows of one id are one document; the largest documents are settled first.
-        units = (rows.groupby("id", dropna=False, as_index=False).agg(size=("size", "sum"), share=("share", "first"))
-                 .sort_values(["size", "id"], ascending=[False, True], ignore_index=True))
-        rng = np.random.default_rng(zlib.crc32(repr((seed, *key)).encode()))
-        units["share"] = settle(units["size"].to_numpy(float), units["share"].to_numpy(), rng)
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        # The largest documents are settled first.
+        order = np.lexsort((rows["row"].to_numpy(), -rows["words"].to_numpy()))
+        rows = rows.take(pa.array(order))
+        rng = np.random.default_rng(zlib.crc32(repr((seed, *(k.as_py() for k in key))).encode()))
+        share = settle(rows["words"].to_numpy().astype(float), rows["share"].to_numpy(), rng)
         if last:
-            units["share"] = np.floor(units["share"] + 0.5)
-        return rows.drop(columns="share").merge(units[["id", "share"]], on="id")[list(rows.columns)]
+            share = np.floor(share + 0.5)
+        return rows.set_column(rows.column_names.index("share"), "share", pa.array(share))
 
     return run
 
 
-def copy_numbers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 source_col: str = "source", weights: tuple[float, ...] = (5, 2, 1),
-                 total_percent: int = 150, max_copies: int = 2, seed: int = 0) -> DataFrame:
-    """How many copies of each document the mix takes.
+def _taken(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...],
+           total_percent: int, max_copies: int, seed: int) -> DataFrame:
+    """Copies that the mix takes of each distinct row, all of its repetitions together.
 
-    Returns one row per input row: id, source, size (words), source_size, target
-    (its source's budget in words) and copies, from 0 to max_copies. Documents
-    without words, null texts among them, get no copies. Null is a source of its own. Rows
-    with one id in one source are one document and get equal copies. The same
-    input and seed give the same result, however it is partitioned. Other columns
-    are ignored; an empty table gives an empty result.
+    Columns: row (its row_key), id, source, size, times (how often it occurs), source_size, target, copies.
     """
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(text_col).alias("size")), "mix-sizes")
-    sources = source_targets(sizes, weights, total_percent, max_copies)
-    per_copy = F.col("target") / F.col("source_size")
-    share = F.when(F.col("size") > 0, per_copy - F.floor(per_copy)).otherwise(0.0)
+    units = stored(docs.select(row_key(docs).alias("row"), docs[id_col].alias("id"), docs[source_col].alias("source"),
+                               word_count(docs[text_col]).alias("size"))
+                   .groupBy("row", "id", "source", "size").agg(F.count("*").alias("times")), "mix-sizes")
+    sources = source_targets(units.select("source", (F.col("size") * F.col("times")).alias("size")),
+                             weights, total_percent, max_copies)
+    copies = F.col("times") * F.col("target") / F.col("source_size")
+    share = F.when(F.col("size") > 0, copies - F.floor(copies)).otherwise(0.0)
     blocks = F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
-    rows = (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
-            .select("id", sizes["source"], "size", share.alias("share"),
-                    F.pmod(F.xxhash64("id"), blocks).alias("block")))
+    rows = (units.join(sources, units["source"].eqNullSafe(sources["source"]))
+            .select("row", "id", units["source"], F.col("size").alias("words"), "times", share.alias("share"),
+                    F.pmod(F.xxhash64("row"), blocks).alias("block")))
     largest = sources.agg(F.max("documents")).first()[0] or 0
     settled = []
     while True:
         largest = ceil(largest / BLOCK_DOCUMENTS)
         last = largest <= 1
         done = stored(rows.groupBy("source", "block")
-                      .applyInPandas(_settle_block(seed + len(settled), last), rows.schema), "mix-level")
+                      .applyInArrow(_settle_block(seed + len(settled), last), rows.schema), "mix-level")
         settled.append(done.where("share in (0, 1)"))
         if last:
             break
@@ -126,22 +122,44 @@ def copy_numbers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     chosen = settled[0]
     for level in settled[1:]:
         chosen = chosen.union(level)
-    copies = F.when(F.col("size") > 0, F.floor(per_copy) + F.col("share")).otherwise(0)
+    whole = F.when(F.col("words") > 0, F.floor(copies) + F.col("share")).otherwise(0)
     return (chosen.join(sources, chosen["source"].eqNullSafe(sources["source"]))
-            .select("id", chosen["source"], "size", "source_size", "target",
-                    copies.cast("long").alias("copies")))
+            .select("row", "id", chosen["source"], F.col("words").alias("size"), "times", "source_size", "target",
+                    whole.cast("long").alias("copies")))
+
+
+def copy_numbers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 source_col: str = "source", weights: tuple[float, ...] = (5, 2, 1),
+                 total_percent: int = 150, max_copies: int = 2, seed: int = 0) -> DataFrame:
+    """How many copies of each document the mix takes.
+
+    Returns one row per input row: id, source, size (words), source_size, target
+    (its source's budget in words) and copies, from 0 to max_copies. Documents
+    without words, null texts among them, get no copies. Null is a source of its own. Every
+    row is a document, whatever its id: ids may be missing or repeated. Rows equal in all
+    columns share their copies as evenly as whole numbers allow. The same
+    input and seed give the same result, however it is partitioned. Other columns
+    have no further effect; an empty table gives an empty result.
+    """
+    taken = _taken(docs, id_col, text_col, source_col, weights, total_percent, max_copies, seed)
+    each = taken.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("nth"))
+    own = F.floor(F.col("copies") / F.col("times")) + (F.col("nth") <= F.col("copies") % F.col("times")).cast("long")
+    return each.select("id", "source", "size", "source_size", "target", own.alias("copies"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """Repeat each document as often as the mix takes it, which may be never.
 
-    Documents without words are left out. An id that occurs in several sources gets the
-    larger of its numbers.
+    Returns the columns of ``docs``. Documents without words are left out. Every row is a
+    document of its own, also without an id or under one that other rows have.
     """
-    copies = copy_numbers(docs).where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(
-        F.max("copies").alias("taken_copies"))
-    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("taken_copies"))).alias("nth_copy")
-    return decided(docs, copies).select(*(docs[c] for c in docs.columns), each).drop("nth_copy")
+    taken = (_taken(docs, "doc_id", "text", "source", (5, 2, 1), 150, 2, 0)
+             .where("copies > 0").select("row", "times", "copies"))
+    rows = decided(docs, taken)
+    if not taken.where("times > 1").isEmpty():
+        # Copies are numbered over all repetitions of a row, so one of them stands for all.
+        rows = rows.where("times = 1").union(rows.where("times > 1").dropDuplicates(["row"]))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def word_count(text: str) -> Column:
+def word_count(text: str | Column) -> Column:
     """Words of a text column: runs of anything but ASCII blanks; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -41,11 +41,17 @@ def beside_texts(decisions: DataFrame) -> DataFrame:
     return F.broadcast(decisions) if decisions.count() <= BROADCAST_ROWS else decisions
 
 
-def decided(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Keep the rows of ``docs`` whose id is in ``decisions``, beside that row's columns.
+def row_key(df: DataFrame) -> Column:
+    """A 64-bit key of a row's whole content, never null; only rows equal in all columns share it."""
+    columns = [F.to_json(df[f"`{name}`"]) if "map<" in kind else df[f"`{name}`"] for name, kind in df.dtypes]
+    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
 
-    ``decisions`` has the id column and one row for each id, null included. Refer to the
-    columns of ``docs`` through ``docs``, since the added ones may have equal names.
+
+def decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose row_key is in ``decisions``, as a struct ``doc``, beside that row's columns.
+
+    ``decisions`` has one row for each ``row``, the key. Ids take no part, so they may be missing or repeated.
     """
     decisions = stored(decisions, "decisions")
-    return docs.join(beside_texts(decisions), docs[id_col].eqNullSafe(decisions[id_col]))
+    return (docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), row_key(docs).alias("row"))
+            .join(beside_texts(decisions), "row"))

@@ -80,3 +80,17 @@ def test_language_stage(spark):
     kept = {r.doc_id: r.lang for r in languages.in_known_language(docs).collect()}
     assert kept == {**{r[0]: r[2] for r in rows[:40]}, 90: "xa"}
     assert languages.in_known_language(docs.limit(0)).count() == 0
+
+
+def test_language_stage_judges_rows_without_own_id(spark):
+    rng = random.Random(5)
+    rows = [(i % 3 or None, babble(k, rng), k, "x") for i, k in enumerate(["xa", "xb"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(map(repr, languages.in_known_language(docs).collect())) == sorted(map(repr, docs.collect()))
+
+
+def test_languages_keep_large_ids_beside_missing_ones(spark):
+    model = languages.fit(spark.createDataFrame([("kalo mitu sora", "xa")], "text string, lang string"))
+    rows = [(2 ** 60 + 1, "kalo mitu", None, None), (None, "kalo sora", None, "h.de")]
+    asked = spark.createDataFrame(rows, "id long, text string, declared string, host string").coalesce(1)
+    assert {r.id for r in languages.identified(asked, model).collect()} == {2 ** 60 + 1, None}
