@@ -25,24 +25,36 @@ RULES = (
     ("com", "/de/", "block"),
 )
 
-#: URLs to fit the model on, made up for this purpose: 1 is unwanted, 0 is fine. Every
-#: name comes with the same prefixes, domains and paths, so only names tell them apart.
+#: URLs to fit the model on, made up for this purpose: 1 is unwanted, 0 is fine. A URL is unwanted for
+#: a word in its host or in its path. Both kinds of word come in the same surroundings, and names of
+#: random letters are fine, so that only the words themselves speak against a URL.
 LABELLED_URLS_SQL = """
-WITH names AS (
+WITH words AS (
   SELECT explode(array(
-    'cheap-pills', 'cheap-meds', 'diet-pills', 'spam-farm', 'link-farm', 'spam-links',
-    'casino-win', 'casino-bonus', 'poker-casino', 'free-bets', 'free-spins', 'sports-bets',
-    'adult-x', 'adult-cams', 'x-videos', 'payday-loans', 'replica-watches', 'win-cash')) AS name, 1 AS label
+    'casino', 'poker', 'slots', 'betting', 'bets', 'jackpot', 'lottery', 'pills', 'viagra', 'steroids',
+    'porn', 'xxx', 'adult', 'escorts', 'singles', 'spam', 'ads', 'adserver', 'clickbait', 'payday')) AS word, 1 AS label
   UNION ALL
   SELECT explode(array(
-    'weather', 'gardening', 'northern', 'thenorth', 'therein', 'library', 'thethird', 'university',
-    'station', 'museum', 'thread', 'nation', 'other', 'theatre', 'shoreline', 'wholeness',
-    'city-news', 'open-library', 'red-cross', 'anthology', 'invention', 'resting', 'lantern',
-    'possible', 'notable', 'roundtable', 'assembly', 'nationwide', 'stable-homes')), 0)
-SELECT concat('https://', prefix, name, domain, path) AS url, label
-FROM (SELECT *, explode(array('', 'www.', 'm.', 'blog.')) AS prefix FROM names)
-LATERAL VIEW explode(array('.example.com', '.example.net', '.example.org')) AS domain
-LATERAL VIEW explode(array('/en/12', '/de/7/', '/fr/301.html', '/es/8146')) AS path
+    'weather', 'garden', 'library', 'university', 'station', 'museum', 'theatre', 'history', 'science', 'recipes',
+    'travel', 'school', 'council', 'hospital', 'market', 'football', 'music', 'archive', 'village', 'engineering',
+    'bakery', 'railway', 'climate', 'painting', 'letters', 'forum', 'castle', 'river', 'software', 'health',
+    'address', 'roads', 'shadow', 'besides', 'spaniel', 'pillar', 'better', 'alphabet', 'adults-education', 'lots')), 0
+), shapes AS (
+  SELECT explode(array('%', 'my-%', '%-online', 'best-%', '%-world', 'the%', '%24')) AS shape
+), hosts AS (
+  SELECT replace(shape, '%', word) AS name, label FROM words CROSS JOIN shapes
+  UNION ALL
+  SELECT translate(substr(md5(string(id)), 1, 5 + id % 6), '0123456789abcdef', 'etaoinshrdlucmfw'), 0 FROM range(600)
+), places AS (
+  SELECT explode(array('/', '/en/12', '/2023/7.html', '/a/301/')) AS path, 0 AS label
+  UNION ALL
+  SELECT replace(shape, '%', word), label FROM words
+  CROSS JOIN (SELECT explode(array('/%', '/en/%/', '/%-online/12.html', '/my-%/3')) AS shape)
+)
+SELECT concat('https://', element_at(array('', 'www.', 'm.', 'blog.'), 1 + pmod(hash(name, path), 4)), name,
+              element_at(array('.example.com', '.example.net', '.example.org'), 1 + pmod(hash(path, name), 3)), path) AS url,
+       greatest(h.label, p.label) AS label
+FROM hosts h JOIN places p ON pmod(xxhash64(name, path), 30) = 0 OR p.path IN ('/', '/en/12', '/2023/7.html', '/a/301/')
 """
 
 
@@ -60,25 +72,28 @@ def path(url: str) -> Column:
 def _grams(text: Column, mark: str, sizes: tuple[int, ...]) -> Column:
     """The text's character n-grams with a mark in front; ``<`` and ``>`` stand for its ends."""
     text = F.concat(F.lit("<"), text, F.lit(">"))
-    lists = [F.when(F.length(text) >= n, F.transform(
-        F.sequence(F.lit(1), F.length(text) - n + 1),
-        lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))))).otherwise(F.array().cast("array<string>"))
-        for n in sizes]
-    return F.concat(*lists)
+
+    def of_size(n: int) -> Column:
+        # The function passed to transform must take one argument; a second one would be the position.
+        grams = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1),
+                            lambda start: F.concat(F.lit(mark), F.substring(text, start, F.lit(n))))
+        return F.when(F.length(text) >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    return F.concat(*map(of_size, sizes))
 
 
 def _featured(urls: DataFrame) -> DataFrame:
-    grams = F.array_distinct(F.concat(_grams(F.col("host"), "h", (3, 4, 5)), _grams(F.col("path"), "p", (3, 4))))
+    grams = F.array_distinct(F.concat(_grams(F.col("host"), "h", (4, 5)), _grams(F.col("path"), "p", (4, 5))))
     return urls.withColumn("grams", grams)
 
 
-def fit(labelled: DataFrame, buckets: int = 1 << 14, regularisation: float = 0.001) -> PipelineModel:
+def fit(labelled: DataFrame, buckets: int = 1 << 16, regularisation: float = 0.0001) -> PipelineModel:
     """Fit the model on (url, label 0 or 1); the table is meant to be small and is held in memory."""
     rows = _featured(labelled.where("label is not null").select(
         F.col("label").cast("double"), host("url").alias("host"), path("url").alias("path")))
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets, binary=True),
-        LogisticRegression(regParam=regularisation, standardization=False)]).fit(rows.coalesce(1))
+        LogisticRegression(maxIter=40, regParam=regularisation, standardization=False)]).fit(rows.coalesce(1))
 
 
 def _rule(part: int, rules: tuple[tuple[str, str, str], ...]) -> Column:

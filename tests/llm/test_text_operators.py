@@ -57,6 +57,27 @@ def test_url_rules_and_model(spark):
     assert [r.verdict for r in found[6:]] == ["allow", "block", "block", "allow"]
 
 
+def test_url_model_on_unseen_names_and_paths(spark):
+    labelled = spark.sql(url_filter.LABELLED_URLS_SQL)
+    seen = {r.host.split(".example")[0] for r in labelled.select(url_filter.host("url").alias("host")).collect()}
+    unwanted = ["lottery-prize", "hot-singles", "greatcasino", "pokerroom", "jackpot-city", "cheaper-viagra", "pornhouse",
+                "live-betting"]
+    fine = ["nature", "newspaper", "kitchen", "physics", "cathedral", "download", "city-theatre", "mountains", "breadth",
+            "northern-lights"]
+    assert not seen & {*unwanted, *fine}
+    urls = {f"https://{name}.example.net/en/77": "block" for name in unwanted}
+    urls |= {f"https://{name}.example.net/en/77": "allow" for name in fine}
+    urls |= {f"https://university.example.com/{name}/5": "block" for name in unwanted}
+    urls |= {f"https://university.example.com/{name}/5": "allow" for name in fine}
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judged(rows, url_filter.fit(labelled), rules=(("org", "/", "allow"),)).orderBy("page_id").collect()
+    for part in (slice(0, 18), slice(18, 36)):  # names, then paths
+        wrong = [(r.host + r.path, round(r.score, 1)) for r, right in list(zip(found, urls.values()))[part]
+                 if r.verdict != right]
+        missed = sum(score < 0 for _, score in wrong)
+        assert missed / 8 <= 0.25 and (len(wrong) - missed) / 10 <= 0.1, wrong
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, babble(k, rng), k, "x") for i, k in enumerate(["xa", "xb"] * 40)]
