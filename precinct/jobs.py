@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.operators import (areas, as_of, audit, change_points, forecast, history, near_repeats as repeats,
-                                ordering, profiles, quality, reports, revisions, spatial, spelling, staging, summaries)
+from precinct.operators import (areas, as_of, audit, change_points, cleaning, forecast, history, near_repeats as repeats,
+                                ordering, profiles, quality, reports, revisions, risk, spatial, spelling, staging,
+                                summaries)
 from precinct.plans.build import MODEL_LAYERS, ModelChain, audited_replace, rebuild_models, recorded_checks, store_audit
-from precinct.plans import daily_mart, extract, load, refresh
+from precinct.plans import daily_mart, extract, load, refresh, withdrawal
 from precinct.plans.current_incidents import CurrentIncidents
 from precinct.plans.lineage import spread
 from precinct.plans.warehouse import Warehouse
@@ -290,6 +291,38 @@ def incident_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
         *current.merge(current.new_files(raw.join(pending, landing.VERSION_KEY, "left_semi"))))
 
 
+def withdraw_files(spark: SparkSession, data_dir: str, paths: list[str] | None = None,
+                   warehouse: Warehouse | None = None) -> DataFrame:
+    """Take landing files back out of the warehouse; one row per incident that vanishes or falls back.
+
+    Without ``paths``, those that landed last are withdrawn. Without ``warehouse``, a new one is
+    first given all landed files.
+    """
+    landed = tables.landed_incidents(spark, data_dir)
+    if paths is None:
+        versions = landing.file_versions(landed)
+        last = versions.select(F.max("file_modified_at")).scalar()
+        paths = [r.file_path for r in versions.where(F.col("file_modified_at") == last).collect()]
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark)
+        load.load_pending(landed, warehouse)
+        daily_mart.refresh_daily_mart(warehouse)
+    return withdrawal.withdraw_files(landed, warehouse, paths)
+
+
+def clean_incidents(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One row per incident from all landed files, with spellings and formats unified and bad values emptied.
+
+    The rows set aside and the number of values emptied per column are stored beside it.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    landed = spread(tables.landed_incidents(spark, data_dir))
+    cleaned = warehouse.replace("STAGE", "cleaned_rows", cleaning.clean_rows(landed))
+    warehouse.replace("QUARANTINE", "rows_set_aside", cleaning.rows_set_aside(cleaned))
+    warehouse.replace("QUARANTINE", "emptied_values", cleaning.emptied_values(cleaned))
+    return warehouse.replace("CORE", "clean_incidents", cleaning.clean_incidents(cleaned))
+
+
 def category_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category spellings that differ only by case or surrounding white space."""
     return profiles.category_case_variants(raw_incidents(spark, data_dir))
@@ -431,6 +464,12 @@ def area_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.area_week_features(chain.mart_daily, chain.dim_date, chain.dim_location)
 
 
+def area_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Police areas ranked by the incidents expected in the next week, for each week of the last year."""
+    features = Warehouse.fresh(spark).replace("MART", "area_week_features", area_week_features(spark, data_dir))
+    return risk.area_risk_forecast(features)
+
+
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and year: rows and a HyperLogLog++ estimate of distinct case numbers."""
     return reports.approx_distinct_cases(model_chain(spark, data_dir).stage)

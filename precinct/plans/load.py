@@ -42,7 +42,32 @@ def raw_table_path(warehouse: Warehouse) -> str:
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_log(LEDGER_LOG, schemas.LEDGER_SCHEMA)
+    """The load ledger without the entries that a later withdrawal of their file undid."""
+    log = warehouse.read_log(LEDGER_LOG, schemas.LEDGER_SCHEMA)
+    undone = (log.where("status = 'WITHDRAWN'").groupBy("file_path")
+              .agg(F.max("loaded_at").alias("withdrawn_at")))
+    return (log.join(undone, "file_path", "left").where("withdrawn_at IS NULL OR loaded_at > withdrawn_at")
+            .select(log.columns))
+
+
+def withdrawn_files(warehouse: Warehouse) -> list[str]:
+    """Landing files that were withdrawn and not loaded again."""
+    latest = warehouse.read_log(LEDGER_LOG, schemas.LEDGER_SCHEMA).groupBy("file_path").agg(
+        *[F.max(F.when(F.col("status") == status.upper(), F.col("loaded_at"))).alias(status)
+          for status in ("loaded", "withdrawn")])
+    return [r.file_path for r in latest.where("withdrawn IS NOT NULL AND (loaded > withdrawn) IS NOT TRUE").collect()]
+
+
+def withdraw(warehouse: Warehouse, files: list[str]) -> None:
+    """Take landing files out of the raw table; loading them again brings them back.
+
+    Their partitions stay in storage. Readers skip them because the ledger says so.
+    """
+    loaded = read_ledger(warehouse).where((F.col("status") == "LOADED") & F.col("file_path").isin(files))
+    now = ntz_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    entries = loaded.withColumns({"loaded_at": now, "status": F.lit("WITHDRAWN")})
+    # Collected first, since the log is written while it would be read; one row per file version.
+    warehouse.append(LEDGER_LOG, warehouse.spark.createDataFrame(entries.distinct().collect(), loaded.schema))
 
 
 def read_raw(warehouse: Warehouse, files: list[str] | None = None) -> DataFrame:
@@ -51,6 +76,9 @@ def read_raw(warehouse: Warehouse, files: list[str] | None = None) -> DataFrame:
     path = raw_table_path(warehouse)
     try:
         rows = spark.read.parquet(path)
+        withdrawn = withdrawn_files(warehouse)
+        if withdrawn:
+            rows = rows.where(~F.col(PARTITION_COLUMN).isin(withdrawn))
         if files is not None:
             rows = rows.where(F.col(PARTITION_COLUMN).isin(files))
         return rows.drop(PARTITION_COLUMN)
