@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from precinct import schemas
+from precinct import jobs, schemas
 from precinct.operators import history, staging
 from precinct.plans import extract, load
 from precinct.plans.warehouse import Warehouse
@@ -43,6 +44,16 @@ def test_an_empty_month_is_complete_and_writes_no_file(spark, tmp_path):
     assert not folder.exists()
 
 
+def test_without_a_date_the_first_complete_month_is_extracted(spark, tmp_path):
+    pages = _page(spark, '[{"id":"1"}]')
+    failed = pages.withColumns({"run_id": F.lit(2), "fetch_id": F.lit(2), "http_status": F.lit(500),
+                                "window_start": F.lit(dt.datetime(2023, 12, 1)).cast("timestamp_ntz")})
+    pages.union(failed.select(pages.columns)).write.parquet(str(tmp_path / "api_pages.parquet"))
+    rows = jobs.monthly_extract(spark, str(tmp_path), landing_dir=str(tmp_path / "landing"))
+    assert [r.id for r in rows.collect()] == ["1"]
+    assert (tmp_path / "landing" / "chicago_crime_20240101.csv").exists()
+
+
 def test_pages_without_records_cannot_be_flattened(spark):
     with pytest.raises(ValueError, match="no records"):
         api.flatten_records(api.page_records(_page(spark, "[]")))
