@@ -54,6 +54,15 @@ def test_without_a_date_the_first_complete_month_is_extracted(spark, tmp_path):
     assert (tmp_path / "landing" / "chicago_crime_20240101.csv").exists()
 
 
+def test_a_refresh_without_a_date_takes_the_first_complete_month(spark, tmp_path, monkeypatch):
+    _page(spark, '[{"id":"1"}]').write.parquet(str(tmp_path / "api_pages.parquet"))
+    _landed(spark, [{}]).write.parquet(str(tmp_path / "landed_incidents.parquet"))
+    spark.createDataFrame([], ", ".join(f"{c} string" for c in schemas.HISTORY_COLUMNS)).write.parquet(
+        str(tmp_path / "crime_type_history.parquet"))
+    monkeypatch.setattr(jobs.refresh, "monthly_refresh", lambda spark, run_date, **others: run_date)
+    assert jobs.monthly_refresh(spark, str(tmp_path), warehouse=Warehouse(spark, str(tmp_path))) == dt.date(2024, 2, 10)
+
+
 def test_pages_without_records_cannot_be_flattened(spark):
     with pytest.raises(ValueError, match="no records"):
         api.flatten_records(api.page_records(_page(spark, "[]")))
