@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from precinct import jobs, schemas
-from precinct.operators import history, staging
+from precinct.operators import history, profiles, staging
 from precinct.plans import extract, load
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import api, landing
@@ -105,3 +105,12 @@ def test_repeated_type_key_fails_the_snapshot(spark):
     current = spark.createDataFrame([tuple(row)] * 2, ", ".join(f"{c} string" for c in schemas.DIM_CRIME_TYPE_COLUMNS))
     with pytest.raises(Exception, match="more than once"):
         history.current_rows(current).collect()
+
+
+def test_only_repeated_ids_are_compared_by_file_and_version(spark):
+    found = profiles.duplicate_ids(_landed(spark, [
+        {"id": "1", "file_path": "a", "updated_on": "x"}, {"id": "1", "file_path": "b", "updated_on": "x"},
+        {"id": "2", "file_path": "a"}, {"file_path": "a"}, {"file_path": "b"}]))
+    assert [tuple(r) for r in found.collect()] == [("1", 2, 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join")  # the join comes first; the plan shows the last step on top
