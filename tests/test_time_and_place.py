@@ -134,3 +134,14 @@ def test_misspelt_words(spark, request, which):
                     want.add((column, a, b, counts[a], counts[b]))
     found = [tuple(r) for r in jobs.misspelt_place_names(spark, folder).collect()]
     assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_near_repeats_across_cell_borders(spark):
+    from precinct.operators.near_repeats import near_repeats
+
+    places = [-1969, -1312, -1311, -657, -656, -1, 1, 655, 656, 1311, 1312, 1968]
+    rows = [(str(x), "THEFT", x, 5, dt.datetime(2024, 1, 1)) for x in places]
+    found = near_repeats(spark.createDataFrame(
+        rows, "id string, crime_category string, x_coordinate long, y_coordinate long, incident_timestamp timestamp_ntz"))
+    assert {int(r.id): r.near_repeats for r in found.collect()} == {
+        x: sum(abs(x - other) <= 656 for other in places) - 1 for x in places}
