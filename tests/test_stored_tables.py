@@ -63,3 +63,11 @@ def test_export_writes_months_with_rows_only(spark, small_dir, tmp_path):
     assert not any(tmp_path.iterdir())
     assert steps.monthly_csv_export(spark, small_dir, dt.date(2024, 5, 1), str(tmp_path)).count() > 0
     assert [f.name for f in tmp_path.iterdir()] == ["chicago_crime_20240401.csv"]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_choosing_current_rows_moves_each_row_once(spark, small_dir):
+    assert _shuffles(profiles.current_versions(jobs.raw_incidents(spark, small_dir))) == 1
