@@ -71,3 +71,13 @@ def _shuffles(df):
 
 def test_choosing_current_rows_moves_each_row_once(spark, small_dir):
     assert _shuffles(profiles.current_versions(jobs.raw_incidents(spark, small_dir))) == 1
+
+
+def test_a_merge_compares_only_incidents_of_the_new_files(spark, small_dir):
+    raw = jobs.raw_incidents(spark, small_dir).where("id IS NOT NULL")
+    smallest = raw.groupBy(*VERSION_KEY).count().orderBy("count", *VERSION_KEY).limit(1).cache()
+    late = raw.join(smallest, VERSION_KEY, "left_semi")
+    current = CurrentIncidents(Warehouse.fresh(spark), buckets=2)
+    current.merge(raw.join(smallest, VERSION_KEY, "left_anti"))
+    _, after = current.merge(late)
+    assert after.count() == late.select("id").distinct().count() < current.read().count()
