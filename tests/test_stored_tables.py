@@ -81,3 +81,7 @@ def test_a_merge_compares_only_incidents_of_the_new_files(spark, small_dir):
     current.merge(raw.join(smallest, VERSION_KEY, "left_anti"))
     _, after = current.merge(late)
     assert after.count() == late.select("id").distinct().count() < current.read().count()
+
+
+def test_pending_rows_are_loaded_where_they_lie(spark, small_dir):
+    assert _shuffles(jobs.raw_file_load(spark, small_dir)) == 0
