@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from precinct import jobs, steps
-from precinct.operators import profiles, quality
+from precinct.operators import cleaning, profiles, quality
 from precinct.plans.build import recorded_checks, rebuild_models
 from precinct.plans.current_incidents import CurrentIncidents
 from precinct.plans.warehouse import Warehouse
+from precinct.sources import tables
 from precinct.sources.landing import VERSION_KEY
 from tests.oracle import assert_same_rows
 
@@ -85,3 +86,8 @@ def test_a_merge_compares_only_incidents_of_the_new_files(spark, small_dir):
 
 def test_pending_rows_are_loaded_where_they_lie(spark, small_dir):
     assert _shuffles(jobs.raw_file_load(spark, small_dir)) == 0
+
+
+def test_cleaning_moves_each_row_once(spark, small_dir):
+    cleaned = cleaning.clean_rows(tables.landed_incidents(spark, small_dir))
+    assert _shuffles(cleaning.clean_incidents(cleaned)) == 1
