@@ -37,3 +37,10 @@ def test_refreshed_mart_equals_a_rebuild_and_keeps_other_days(spark, small_dir):
     assert refreshed.exceptAll(rebuilt).isEmpty()
 
     assert jobs.daily_mart_refresh(spark, small_dir, warehouse).isEmpty()
+
+
+def test_incidents_stay_in_place_while_the_mart_looks_up_dimensions(spark, small_dir):
+    warehouse = Warehouse.fresh(spark)
+    load.load_pending(jobs.loaded_rows(spark, small_dir), warehouse)
+    daily_mart.refresh_daily_mart(warehouse)
+    assert all(warehouse.exists("MART", f"daily_mart_{d}") for d in ("dim_crime_type", "dim_location", "dim_date"))
