@@ -91,3 +91,13 @@ def test_pending_rows_are_loaded_where_they_lie(spark, small_dir):
 def test_cleaning_moves_each_row_once(spark, small_dir):
     cleaned = cleaning.clean_rows(tables.landed_incidents(spark, small_dir))
     assert _shuffles(cleaning.clean_incidents(cleaned)) == 1
+
+
+def test_a_withdrawal_compares_only_incidents_of_its_files(spark, small_dir):
+    raw = jobs.raw_incidents(spark, small_dir).where("id IS NOT NULL")
+    smallest = raw.groupBy(*VERSION_KEY).count().orderBy("count", *VERSION_KEY).limit(1).cache()
+    late = raw.join(smallest, VERSION_KEY, "left_semi")
+    current = CurrentIncidents(Warehouse.fresh(spark), buckets=2)
+    current.merge(raw)
+    before, _ = current.withdraw(raw.join(smallest, VERSION_KEY, "left_anti"), late)
+    assert before.count() == late.select("id").distinct().count() < current.read().count()
