@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from precinct import jobs, steps
+from pyspark.sql.readwriter import DataFrameWriter
+
+from precinct import jobs, schemas, session, steps
 from precinct.operators import cleaning, profiles, quality
+from precinct.plans import current_incidents, load
 from precinct.plans.build import recorded_checks, rebuild_models
 from precinct.plans.current_incidents import CurrentIncidents
 from precinct.plans.warehouse import Warehouse
 from precinct.sources import tables
 from precinct.sources.landing import VERSION_KEY
+from precinct.streaming.landing import LANDED_SCHEMA
 from tests.oracle import assert_same_rows
 
 
@@ -101,3 +105,41 @@ def test_a_withdrawal_compares_only_incidents_of_its_files(spark, small_dir):
     current.merge(raw)
     before, _ = current.withdraw(raw.join(smallest, VERSION_KEY, "left_anti"), late)
     assert before.count() == late.select("id").distinct().count() < current.read().count()
+
+
+def _versions(spark, *rows):
+    """Made-up landed rows of three files, given as id and day of update."""
+    values = [dict.fromkeys(schemas.LANDED_COLUMNS) | {
+        "file_path": f"/landing/chicago_crime_2024010{n % 3}.csv", "file_modified_at": dt.datetime(2024, 2, 1 + n % 3),
+        "id": i, "updated_on": f"2024-01-{day:02}"} for n, (i, day) in enumerate(rows)]
+    return spark.createDataFrame([tuple(v[c] for c in schemas.LANDED_COLUMNS) for v in values], LANDED_SCHEMA)
+
+
+def test_merged_rows_move_to_their_bucket_once(spark, small_dir, monkeypatch):
+    plans = []
+    write = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: (
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, *columns))[1])
+    CurrentIncidents(Warehouse.fresh(spark)).merge(jobs.raw_incidents(spark, small_dir))
+    assert [p.count("Exchange ") for p in plans] == [1]
+
+
+def test_an_id_that_fills_a_task_is_thinned_out_first(spark, monkeypatch):
+    monkeypatch.setattr(current_incidents, "CROWDED_ROWS", 10)
+    monkeypatch.setattr(current_incidents, "ROWS_PER_TASK", 5)
+    raw = _versions(spark, *[("often", 1 + n % 28) for n in range(60)], *[(str(n % 20), 1 + n % 7) for n in range(40)], (None, 1))
+    current = CurrentIncidents(Warehouse.fresh(spark), buckets=3)
+    current.merge(raw)
+    want = profiles.current_versions(raw)
+    assert want.count() == 21
+    assert sorted(map(str, current.read().select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_load_reads_few_rows_in_each_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SORTED_READ_BYTES", 2**16)
+    source = str(tmp_path / "landed")
+    _versions(spark, *[(str(n), 1) for n in range(0, 48, 3)]).where("file_path LIKE '%0.csv'").repartition(12).write.parquet(source)
+    files = len(spark.read.parquet(source).inputFiles())
+    warehouse = Warehouse.fresh(spark)
+    load.load_pending(spark.read.parquet(source), warehouse)
+    assert len(load.read_raw(warehouse).inputFiles()) == files > spark.sparkContext.defaultParallelism
